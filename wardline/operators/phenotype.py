@@ -222,3 +222,26 @@ def latest_records(dx: DataFrame, meds: DataFrame, labs: DataFrame) -> DataFrame
         .groupBy("Member_ID", "kind", "concept")
         .agg(F.max("t").alias("record_time"))
     )
+
+
+def filter_codes(records: DataFrame, column: str, codes: DataFrame | None = None, prefixes=()) -> DataFrame:
+    """Rows whose ``column`` is in the ``codes`` table (column ``code``) or starts with a prefix."""
+    under_prefix = F.lit(False)
+    for p in prefixes:
+        under_prefix = under_prefix | F.col(column).startswith(p)
+    if codes is None:
+        return records.where(under_prefix)
+    listed = codes.select(F.col("code").alias("_code")).distinct().withColumn("_listed", F.lit(True))
+    joined = records.join(listed, records[column] == listed["_code"], "left")
+    return joined.where(F.coalesce(F.col("_listed"), F.lit(False)) | under_prefix).drop("_code", "_listed")
+
+
+def cohort_select(include: list[DataFrame], exclude: list[DataFrame] = (), key: str = "Member_ID") -> DataFrame:
+    """Patients in every inclusion cohort and in no exclusion cohort."""
+    chosen = include[0].select(key).distinct()
+    for c in include[1:]:
+        chosen = chosen.join(c.select(key), key, "left_semi")
+    for c in exclude:
+        chosen = chosen.join(c.select(key), key, "left_anti")
+    return chosen
+
