@@ -54,16 +54,13 @@ def forest_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -> Da
 def classifier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard-label metrics of logistic, SVM and depth-5 tree on train and test patients."""
     train, test = _vectors(spark, data_dir)
-    fits = {
-        "logistic": lambda s: cl.logistic_classifier(train, s),
-        "svm": lambda s: cl.svm_classifier(train, s),
-        "tree": lambda s: cl.tree_classifier(train, s),
-    }
+    fits = {"logistic": cl.fit_logistic, "svm": cl.fit_svm, "tree": cl.fit_tree}
     rows = []
-    for model, fit in fits.items():
+    for name, fit in fits.items():
+        model = fit(train)
         for split, frame in (("train", train), ("test", test)):
-            m = me.classification_metrics(fit(frame)).first()
-            rows.append((model, split, m.accuracy, m.auc if m.auc is not None else 0.0, m.precision, m.recall, m.f1))
+            m = me.classification_metrics(cl.score(model, frame)).first()
+            rows.append((name, split, m.accuracy, m.auc if m.auc is not None else 0.0, m.precision, m.recall, m.f1))
     return spark.createDataFrame(rows, "model string, split string, accuracy double, auc double, "
                                        "precision double, recall double, f1 double")
 
