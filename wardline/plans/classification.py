@@ -134,8 +134,14 @@ def _signal_predictions(model, frame: DataFrame) -> DataFrame:
     )
 
 
+PREDICTION_SCHEMA = "segment string, label int, prediction int, probabilities array<double>"
+
+
 def mlp_classifier(spark: SparkSession, data_dir: str, layers=(178, 16, 5)) -> DataFrame:
+    """Test segments classified by the perceptron; empty when no complete training segment exists."""
     train, test = _signal_split(spark, data_dir)
+    if train.isEmpty():
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
     model, _ = cl.mlp_classifier(train, test, layers)
     return _signal_predictions(model, test)
 
@@ -144,6 +150,8 @@ def seizure_classifier_job(spark: SparkSession, data_dir: str, layers=(178, 16,
     """Loss and accuracy per split; writes per-segment predictions and the confusion matrix."""
     out = run_dir(spark, "seizure_classifier_job")
     train, test = _signal_split(spark, data_dir)
+    if train.isEmpty():
+        return spark.createDataFrame([], "split string, loss double, accuracy double")
     model, _ = cl.mlp_classifier(train, test, layers)
     preds = [_signal_predictions(model, f).withColumn("split", F.lit(s)) for s, f in (("train", train), ("test", test))]
     predictions = save(reduce(DataFrame.unionByName, preds), f"{out}/predictions")
