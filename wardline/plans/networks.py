@@ -56,8 +56,8 @@ def _sample_moments(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return stats["m"].to_numpy(), np.where(scale > 0, scale, 1.0)
 
 
-def fit_signal_network(spark: SparkSession, data: DataFrame, hidden: int = 16, epochs: int = 10,
-                       steps_per_epoch: int = 4, lr: float = 0.01):
+def fit_signal_network(spark: SparkSession, data: DataFrame, hidden: int = 16, epochs: int = 20,
+                       steps_per_epoch: int = 8, lr: float = 0.02):
     """(params, mean, scale, curve, best epoch) of the perceptron on the 'train' rows."""
     parts = _splits(data)
     mean, scale = _sample_moments(parts["train"])
