@@ -36,7 +36,10 @@ def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     events, deaths = _inputs(spark, data_dir)
     counts = fe.aggregate_events(_windowed(events, deaths))
     vocab = load(spark, data_dir, "event_feature_map")
-    return fe.max_scale(fe.encode_features(counts, vocab)).select("patient_id", "label", "idx", "value")
+    # Scaling reads the encoded counts twice (maxima, then values): write them once
+    # so the event log is not scanned and windowed again.
+    encoded = save(fe.encode_features(counts, vocab), f"{run_dir(spark, 'scaled_features')}/encoded")
+    return fe.max_scale(encoded).select("patient_id", "label", "idx", "value")
 
 
 # -- readers -----------------------------------------------------------------
@@ -132,8 +135,8 @@ def mortality_feature_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     windowed = save(co.observation_window(events, index), f"{out}/windowed_events")
     counts = fe.aggregate_events(co.drop_missing_values(windowed))
     vocab = load(spark, data_dir, "event_feature_map")
-    scaled = fe.max_scale(fe.encode_features(counts, vocab)).select("patient_id", "label", "idx", "value")
-    scaled = save(scaled, f"{out}/features")
+    encoded = save(fe.encode_features(counts, vocab), f"{out}/encoded")
+    scaled = save(fe.max_scale(encoded).select("patient_id", "label", "idx", "value"), f"{out}/features")
     vectors = fe.assemble_vectors(scaled, fe.vocabulary_width(vocab))
     sv.write_svmlight(sv.svmlight_lines(vectors), f"{out}/features.svmlight")
     return scaled
