@@ -90,3 +90,12 @@ def test_partition_sums_equal_local_sums(spark, sf_dir):
 def test_best_epoch_is_first_highest():
     curve = [(1, "valid", 1.0, 0.5), (2, "valid", 0.9, 0.7), (3, "valid", 0.8, 0.7), (3, "train", 0.1, 0.99)]
     assert tr.best_epoch(curve) == 2
+
+
+def test_one_pass_split_evaluation_equals_per_split(spark, sf_dir):
+    data, n_codes = plan._sequence_data(spark, sf_dir, run_dir(spark, "test_eval"))
+    p = nn.visit_rnn_init(n_codes, 8, 4, seed=6)
+    together = tr.evaluate_splits(data, tr.visit_task(), p)
+    for split in ("train", "valid", "test"):
+        loss, acc = tr.evaluate(data.where(f"split = '{split}'"), tr.visit_task(), p)
+        assert together[split][0] == pytest.approx(loss) and together[split][1] == pytest.approx(acc)

@@ -63,15 +63,49 @@ def evaluate(data: DataFrame, task: Task, params: dict) -> tuple[float, float]:
     return s[-3] / n, s[-1] / n
 
 
-def train(train_rows: DataFrame, splits: dict, task: Task, params: dict, epochs: int = 10,
-          steps_per_epoch: int = 4, lr: float = 0.01, key: str = "key"):
+def evaluate_splits(data: DataFrame, task: Task, params: dict, split_col: str = "split") -> dict:
+    """{split: (mean loss, accuracy)} for every value of ``split_col``, in one pass."""
+    spark = data.sparkSession
+    shapes = {k: v.shape for k, v in params.items()}
+    shared = spark.sparkContext.broadcast(nn.flatten(params))
+
+    def run(batches):
+        p = nn.unflatten(shared.value, shapes)
+        totals: dict = {}
+        for pdf in batches:
+            for split, part in pdf.groupby(split_col):
+                loss, _, pred = task.loss_grad(p, part)
+                t = totals.setdefault(split, np.zeros(3))
+                t += (loss, len(part), task.correct(pred, part))
+        rows = [(sp, i, float(v)) for sp, t in totals.items() for i, v in enumerate(t)]
+        yield pd.DataFrame(rows, columns=["split", "pos", "g"])
+
+    sums = (
+        data.select(*task.columns, split_col).mapInPandas(run, "split string, pos int, g double")
+        .groupBy("split", "pos").agg(F.sum("g").alias("g")).toPandas()
+    )
+    shared.unpersist()
+    out = {}
+    for split, part in sums.groupby("split"):
+        v = dict(zip(part["pos"], part["g"]))
+        n = max(v.get(1, 0.0), 1.0)
+        out[split] = (v.get(0, 0.0) / n, v.get(2, 0.0) / n)
+    return out
+
+
+def train(train_rows: DataFrame, evaluated: DataFrame, task: Task, params: dict, slices_path: str,
+          epochs: int = 10, steps_per_epoch: int = 4, lr: float = 0.01, key: str = "key"):
     """Adam over hash slices of ``train_rows``; returns (curve rows, params per epoch).
 
-    ``splits`` maps split name to rows evaluated after every epoch.
+    The training rows are written once, partitioned by slice, so each step reads
+    only its own slice.  After every epoch all rows of ``evaluated`` are scored
+    in one pass, per value of its ``split`` column.
     """
     shapes = {k: v.shape for k, v in params.items()}
     size = sum(int(np.prod(s)) for s in shapes.values())
-    sliced = train_rows.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(steps_per_epoch)).cast("int"))
+    slice_of = F.pmod(F.xxhash64(key), F.lit(steps_per_epoch)).cast("int")
+    train_rows.withColumn("_slice", slice_of).write.mode("overwrite").partitionBy("_slice").parquet(slices_path)
+    sliced = train_rows.sparkSession.read.parquet(slices_path)
     w = nn.flatten(params).astype(float)
     m, v = np.zeros_like(w), np.zeros_like(w)
     b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
@@ -89,8 +123,7 @@ def train(train_rows: DataFrame, splits: dict, task: Task, params: dict, epochs:
             w = w - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
         current = nn.unflatten(w.copy(), shapes)
         history.append(current)
-        for name, rows in splits.items():
-            loss, acc = evaluate(rows, task, current)
+        for name, (loss, acc) in sorted(evaluate_splits(evaluated, task, current).items()):
             curve.append((epoch, name, float(loss), float(acc)))
     return curve, history
 

@@ -31,10 +31,6 @@ def _with_split(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     return rows.withColumn("split", F.when(draw <= 0.2, "test").when(draw <= 0.4, "valid").otherwise("train"))
 
 
-def _splits(data: DataFrame) -> dict:
-    return {s: data.where(F.col("split") == s) for s in ("train", "valid", "test")}
-
-
 # -- signals ------------------------------------------------------------------------
 
 def _signal_data(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -59,11 +55,12 @@ def _sample_moments(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def fit_signal_network(spark: SparkSession, data: DataFrame, hidden: int = 16, epochs: int = 20,
                        steps_per_epoch: int = 8, lr: float = 0.02):
     """(params, mean, scale, curve, best epoch) of the perceptron on the 'train' rows."""
-    parts = _splits(data)
-    mean, scale = _sample_moments(parts["train"])
+    train_rows = data.where(F.col("split") == "train")
+    mean, scale = _sample_moments(train_rows)
     task = tr.signal_task(mean, scale)
     init = nn.mlp_init(len(mean), hidden, CLASSES, SEED)
-    curve, history = tr.train(parts["train"], parts, task, init, epochs, steps_per_epoch, lr, key="segment")
+    slices = f"{run_dir(spark, 'signal_training')}/slices"
+    curve, history = tr.train(train_rows, data, task, init, slices, epochs, steps_per_epoch, lr, key="segment")
     best = tr.best_epoch(curve)
     return history[best - 1], mean, scale, curve, best
 
@@ -121,9 +118,10 @@ def _sequence_data(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFr
 def fit_sequence_network(spark: SparkSession, data: DataFrame, n_codes: int, embed: int = 32, hidden: int = 16,
                          epochs: int = 10, steps_per_epoch: int = 4, lr: float = 0.01):
     """(params, curve, best epoch) of the visit network; best = first epoch with top valid accuracy."""
-    parts = _splits(data)
+    train_rows = data.where(F.col("split") == "train")
     init = nn.visit_rnn_init(max(n_codes, 1), embed, hidden, SEED)
-    curve, history = tr.train(parts["train"], parts, tr.visit_task(), init, epochs, steps_per_epoch, lr,
+    slices = f"{run_dir(spark, 'sequence_training')}/slices"
+    curve, history = tr.train(train_rows, data, tr.visit_task(), init, slices, epochs, steps_per_epoch, lr,
                               key="patient_id")
     best = tr.best_epoch(curve)
     return history[best - 1], curve, best
