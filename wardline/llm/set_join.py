@@ -26,7 +26,7 @@ from wardline.llm.text import FIELDS, shingle_set, tokenize
 from wardline.workspace import cut, run_dir, save
 
 #: Frequent shingles whose order is known; all others count as rare, which changes the work, not the result.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 16
 #: Most shared shingles asked for.
 MOST_NEEDED = 4
 #: Cost of verifying a pair, in shingle matches.
