@@ -28,9 +28,11 @@ from wardline.workspace import cut, run_dir, save
 #: Frequent shingles whose order is known; all others count as rare, which changes the work, not the result.
 FREQUENT = 1 << 16
 #: Most shared shingles asked for.
-MOST_NEEDED = 4
+MOST_NEEDED = 8
 #: Cost of verifying a pair, in shingle matches.
 VERIFYING = 20.0
+#: Other documents expected to have a shingle that is not known to be frequent.
+UNKNOWN = 0.05
 #: Texts up to this number are looked up by a broadcast of their keys; more by a shuffle.
 BROADCAST_KEYS = 1 << 21
 
@@ -76,7 +78,7 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, rule: Rule) -> tuple[int
     """How many shingles a partner must share, and the places of the prefix in which it does, rarest first."""
     order = np.lexsort((shingles, frequency))
     size, least = len(order), int(rule.least_shared(np.array(len(order))))
-    met = np.cumsum(frequency[order] - 1.0)
+    met = np.cumsum(np.maximum(frequency[order] - 1.0, UNKNOWN))
     need = np.arange(1, min(MOST_NEEDED, least) + 1)
     cost = met[size - least + need - 1]
     best = int(np.argmin(cost + VERIFYING * cost / need)) + 1
@@ -114,32 +116,37 @@ def _describe(text: str, rule: Rule, frequent: np.ndarray, counts: np.ndarray) -
     return describe.asNondeterministic()(text)  # keeps Spark from tokenising once a field
 
 
+_POSTING = ["shingle", "node", "size", "place", "need"]
+_LED = "shingle long, node long, size int, place int, need int, leader long, leader_size int, leader_place int"
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle: those whose shingle another row has, with the first such row as ``leader``.
+    """Of rows sorted by shingle: those whose shingle another row has, with the first such row as leader.
 
     One row is held back between batches, so a frequent shingle needs no memory.
     The outermost rows of a partition are kept, as their neighbours may be elsewhere.
     """
-    names = ["shingle", "node", "size", "place", "need"]
-    held, leader, kept = None, 0, True
+    names = [*_POSTING, "leader", "leader_size", "leader_place"]
+    held, kept = None, True
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [batch[n].to_numpy(zero_copy_only=False) for n in names]
+        rows = [batch[n].to_numpy(zero_copy_only=False) for n in _POSTING]
         if held is not None:
-            rows = [np.append(h, r) for h, r in zip(held, rows, strict=True)]
-        shingle, node = rows[0], rows[1]
-        again = np.append(False, shingle[1:] == shingle[:-1])
-        first = np.maximum.accumulate(np.where(again, 0, np.arange(len(node))))
-        leaders = node[first]
+            rows = [np.append(h, r) for h, r in zip(held, rows, strict=False)]
+        again = np.append(False, rows[0][1:] == rows[0][:-1])
+        first = np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
+        leaders = [r[first] for r in rows[1:4]]
         if held is not None:
-            leaders[first == 0] = leader
+            for own, old in zip(leaders, held[5:], strict=True):
+                own[first == 0] = old[0]
         keep = again | np.append(again[1:], False)
         keep[0] |= kept
-        yield pa.RecordBatch.from_arrays([pa.array(r[:-1][keep[:-1]]) for r in [*rows, leaders]], [*names, "leader"])
-        held, leader, kept = [r[-1:] for r in rows], leaders[-1], bool(keep[-1])
+        rows += leaders
+        yield pa.RecordBatch.from_arrays([pa.array(r[:-1][keep[:-1]]) for r in rows], names)
+        held, kept = [r[-1:] for r in rows], bool(keep[-1])
     if held is not None:
-        yield pa.RecordBatch.from_arrays([pa.array(r) for r in [*held, np.array([leader])]], [*names, "leader"])
+        yield pa.RecordBatch.from_arrays([pa.array(r) for r in held], names)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
@@ -182,17 +189,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spelled = nodes.select("node", "size", "need", "rare", F.posexplode("prefix").alias("place", "shingle"))
     ordered = spelled.repartitionByRange("shingle", "rare", "node").sortWithinPartitions("shingle", "rare", "node")
     shared = save(
-        ordered.select("shingle", "node", "size", "place", "need")
-        .mapInArrow(_shared, "shingle long, node long, size int, place int, need int, leader long"), f"{folder}/shared")
+        ordered.select(*_POSTING).mapInArrow(_shared, _LED), f"{folder}/shared")
 
     led = shared.where("node != leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(
-        F.count("place").alias("n"), F.min("size").alias("size"), F.min("need").alias("need"))
-    sized = led.where("n >= need").join(nodes.select(F.col("node").alias("b"), F.col("size").alias("other")), "b")
-    proposed = cut(sized.where(_sizes_fit("size", "other", rule)).select("a", "b"))
+        F.count("place").alias("n"), F.first("need").alias("need"), *_last_places("size", "leader_size", "place", "leader_place"))
+    proposed = cut(led.where(_can_link(rule)).select("a", "b"))
     links = _verified(proposed, _texts(documents, text, nodes, _ends(proposed), f"{folder}/led_texts"), rule)
     groups = connected_components(links)
 
-    rooted = cut(shared.drop("leader").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    rooted = cut(shared.select(*_POSTING).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     open_ = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     rest = cut(rooted.join(open_.select("shingle"), "shingle", "left_semi"))
     pairs = cut(_crossing(rest, rule))
@@ -216,6 +221,19 @@ def _sizes_fit(a: str, b: str, rule: Rule) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * rule.percent
 
 
+def _last_places(size_a: str, size_b: str, place_a: str, place_b: str) -> list[Column]:
+    """Aggregates of a pair's shared prefix shingles: both sizes and what follows the last shared one."""
+    return [F.first(size_a).alias("size_a"), F.first(size_b).alias("size_b"),
+            F.min(F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b)) - 1).alias("after")]
+
+
+def _can_link(rule: Rule) -> Column:
+    """Enough shingles are shared in the prefixes, and enough follow the last of them to reach the overlap."""
+    most = F.col("n") + F.col("after")
+    overlap = (F.col("size_a") + F.col("size_b")) * rule.percent
+    return (F.col("n") >= F.col("need")) & _sizes_fit("size_a", "size_b", rule) & (most * (100 + rule.percent) >= overlap)
+
+
 def _crossing(rows: DataFrame, rule: Rule) -> DataFrame:
     """Candidate pairs between different groups: enough shared prefix shingles, early enough in both sets."""
     x, y = rows.alias("x"), rows.alias("y")
@@ -226,7 +244,8 @@ def _crossing(rows: DataFrame, rule: Rule) -> DataFrame:
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
                  & (F.col("x.root") != F.col("y.root")) & _sizes_fit("x.size", "y.size", rule) & early)
     return met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("x.place").alias("n"), F.min(need).alias("need")).where("n >= need").select("a", "b")
+        F.count("x.place").alias("n"), F.min(need).alias("need"), *_last_places("x.size", "y.size", "x.place", "y.place"),
+    ).where(_can_link(rule)).select("a", "b")
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", rule: Rule = Rule()) -> DataFrame:
