@@ -28,7 +28,6 @@ CASES = [
     (lm.linear_score, lq.LINEAR_SCORE_SQL),
     (lm.ensemble_score, lq.ENSEMBLE_SCORE_SQL),
     (lm.classification_metrics, lq.CLASSIFICATION_METRICS_SQL),
-    (lm.roc_curve, lq.ROC_CURVE_SQL),
     (lm.roc_auc, lq.ROC_AUC_SQL),
 ]
 
@@ -38,6 +37,12 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir).sql(sql))
 
 
+def test_roc_curve_has_one_point_per_distinct_score(spark, sf_dir):
+    con = duck(sf_dir)
+    con.register("scored", lm.linear_score(spark, sf_dir).toPandas())
+    assert_same(lm.roc_curve(spark, sf_dir), con.sql(lq.ROC_CURVE_SQL))
+
+
 def test_sgd_worked_example(spark):
     rows = [(1, 1, 0, 1.0), (1, 1, 2, 0.5), (2, 0, 0, 1.0), (2, 0, 1, 1.0)]
     samples = spark.createDataFrame(rows, "patient_id long, label int, idx int, value double")

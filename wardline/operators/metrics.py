@@ -41,12 +41,8 @@ def classification_metrics(scored: DataFrame, label: str = "label", prediction:
     )
 
 
-SCORE_DIGITS = 12  # scores equal to this many decimals form one operating point
-
-
 def _roc_points(scored: DataFrame, label: str, score: str) -> DataFrame:
-    # Rounding absorbs summation-order noise, so equal scores stay one point.
-    per_score = scored.groupBy(F.round(F.col(score), SCORE_DIGITS).alias("threshold")).agg(
+    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     return with_running_sums(per_score, [F.col("threshold").desc()], ["pos", "neg"])

@@ -196,9 +196,6 @@ def domain_features(dx: DataFrame, meds: DataFrame, labs: DataFrame) -> DataFram
     )
 
 
-_KIND_OF_PREFIX = {"dx:": "diagnostic", "med:": "medication", "lab:": "lab"}
-
-
 def filter_features(features: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Features whose name is on the allow-list of its kind (trimmed, case-insensitive)."""
     kind = F.when(F.col("feature").startswith("dx:"), "diagnostic").when(
@@ -225,20 +222,24 @@ def latest_records(dx: DataFrame, meds: DataFrame, labs: DataFrame) -> DataFrame
 
 
 def filter_codes(records: DataFrame, column: str, codes: DataFrame | None = None, prefixes=()) -> DataFrame:
-    """Rows whose ``column`` is in the ``codes`` table (column ``code``) or starts with a prefix."""
+    """Rows whose ``column`` is in the ``codes`` table (column ``code``) or starts with a prefix.
+
+    Codes compare trimmed and without regard to case; repeated rows are kept.
+    """
+    plain = F.lower(F.trim(column))
     under_prefix = F.lit(False)
     for p in prefixes:
-        under_prefix = under_prefix | F.col(column).startswith(p)
+        under_prefix = under_prefix | F.coalesce(plain.startswith(p.strip().lower()), F.lit(False))
     if codes is None:
         return records.where(under_prefix)
-    listed = codes.select(F.col("code").alias("_code")).distinct().withColumn("_listed", F.lit(True))
-    joined = records.join(listed, records[column] == listed["_code"], "left")
+    listed = codes.select(F.lower(F.trim("code")).alias("_code")).distinct().withColumn("_listed", F.lit(True))
+    joined = records.join(listed, plain == F.col("_code"), "left")
     return joined.where(F.coalesce(F.col("_listed"), F.lit(False)) | under_prefix).drop("_code", "_listed")
 
 
 def cohort_select(include: list[DataFrame], exclude: list[DataFrame] = (), key: str = "Member_ID") -> DataFrame:
     """Patients in every inclusion cohort and in no exclusion cohort."""
-    chosen = include[0].select(key).distinct()
+    chosen = include[0].select(key).where(F.col(key).isNotNull()).distinct()
     for c in include[1:]:
         chosen = chosen.join(c.select(key), key, "left_semi")
     for c in exclude:

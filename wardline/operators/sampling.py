@@ -16,10 +16,16 @@ def train_test_split(patients: DataFrame, fraction: float = 0.2, seed: int = 650
 
 
 def bag_samples(patients: DataFrame, n_models: int = 5, ratio: float = 0.4, seed: int = 6505) -> DataFrame:
-    """(model_id, patient_id) memberships: each patient joins each model with probability ``ratio``."""
+    """(model_id, patient_id) memberships: the share ``ratio`` of the patients joins each model.
+
+    Draws are independent; each model takes those under its own ``ratio`` quantile,
+    so the share holds for small populations too.
+    """
+    draws = patients.select("patient_id", F.explode(F.sequence(F.lit(1), F.lit(n_models))).alias("model_id")).withColumn(
+        "draw", keyed_uniform(seed, F.col("patient_id"), F.col("model_id")))
+    limits = draws.groupBy("model_id").agg(F.percentile_approx("draw", ratio, 10_000).alias("limit"))
     return (
-        patients.select("patient_id", F.explode(F.sequence(F.lit(1), F.lit(n_models))).alias("model_id"))
-        .where(keyed_uniform(seed, F.col("patient_id"), F.col("model_id")) < ratio)
+        draws.join(F.broadcast(limits), "model_id").where(F.col("draw") <= F.col("limit"))
         .select(F.col("model_id").cast("int"), "patient_id")
     )
 

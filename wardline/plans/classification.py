@@ -14,6 +14,7 @@ from wardline.operators import cohorts as co
 from wardline.operators import features as fe
 from wardline.operators import metrics as me
 from wardline.operators import sampling as sa
+from wardline.operators import signals as sg
 from wardline.plans import mortality as mo
 from wardline.sources import readers as rd
 from wardline.sources.tables import load
@@ -46,7 +47,7 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.tree_classifier(train, test)
 
 
-def forest_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
+def forest_classifier(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
     train, test = _vectors(spark, data_dir)
     return cl.forest_classifier(train, test, trees)
 
@@ -92,7 +93,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, k: int = 5, roun
     return spark.createDataFrame(rows, "method string, accuracy double, auc double")
 
 
-def forest_test_predictions(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
+def forest_test_predictions(spark: SparkSession, data_dir: str, trees: int = 500) -> DataFrame:
     """Forest trained on training patients; test patients scaled by the training maxima.
 
     Writes the training vocabulary and maxima and a CSV of (patient_id, probability).
@@ -118,11 +119,11 @@ def forest_test_predictions(spark: SparkSession, data_dir: str, trees: int = 50)
 # -- signals ---------------------------------------------------------------------
 
 def _signal_split(spark: SparkSession, data_dir: str, seed: int = 6505, fraction: float = 0.2):
-    signals = rd.read_signals(load(spark, data_dir, "seizure_signals")).where(
-        ~F.exists("signal", lambda x: x.isNull())
-    )
-    data = cl.dense_vectors(signals, "signal").withColumn("label", F.col("label").cast("double"))
+    """(train, test) segments; missing samples take the training segments' mean at their position."""
+    signals = rd.read_signals(load(spark, data_dir, "seizure_signals"))
     test = keyed_uniform(seed, F.col("segment")) <= fraction
+    filled = sg.fill_missing_samples(signals, signals.where(~test))
+    data = cl.dense_vectors(filled, "signal").withColumn("label", F.col("label").cast("double"))
     return data.where(~test), data.where(test)
 
 
@@ -138,7 +139,7 @@ PREDICTION_SCHEMA = "segment string, label int, prediction int, probabilities ar
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str, layers=(178, 16, 5)) -> DataFrame:
-    """Test segments classified by the perceptron; empty when no complete training segment exists."""
+    """Test segments classified by the perceptron; empty when there is no training segment."""
     train, test = _signal_split(spark, data_dir)
     if train.isEmpty():
         return spark.createDataFrame([], PREDICTION_SCHEMA)

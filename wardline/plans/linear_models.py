@@ -9,6 +9,7 @@ from wardline.operators import linear as li
 from wardline.operators import metrics as me
 from wardline.operators import sampling as sa
 from wardline.plans import mortality as mo
+from wardline.sources.files import write_predictions
 from wardline.workspace import run_dir, save
 
 
@@ -105,3 +106,14 @@ def sgd_ensemble_job(spark: SparkSession, data_dir: str, n_models: int = 5, rati
     scores = save(li.ensemble_score(test, weights), f"{out}/scores")
     save(me.roc_auc(scores), f"{out}/auc")
     return scores
+
+
+def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write hard and soft prediction files of the scored patients and read both back."""
+    out = run_dir(spark, "predictions")
+    scored = save(_scored(spark, data_dir), f"{out}/scored")
+    write_predictions(scored, f"{out}/hard", soft=False)
+    write_predictions(scored, f"{out}/soft")
+    hard = spark.read.csv(f"{out}/hard", "patient_id long, hard_label int", header=True, enforceSchema=True)
+    soft = spark.read.csv(f"{out}/soft", "patient_id long, soft_label double", header=True, enforceSchema=True)
+    return hard.join(soft, "patient_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import keyed_uniform
 from wardline.operators import networks as nn
+from wardline.operators import signals as sg
 from wardline.operators import training as tr
 from wardline.plans import sequences as sp
 from wardline.sources import readers as rd
@@ -34,11 +35,9 @@ def _with_split(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
 # -- signals ------------------------------------------------------------------------
 
 def _signal_data(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    signals = rd.read_signals(load(spark, data_dir, "seizure_signals")).where(
-        ~F.exists("signal", lambda x: x.isNull())
-    )
-    rows = signals.select("segment", F.col("signal").cast("array<double>").alias("signal"), "label")
-    return save(_with_split(rows, "segment"), f"{out}/signals")
+    rows = _with_split(rd.read_signals(load(spark, data_dir, "seizure_signals")), "segment")
+    filled = sg.fill_missing_samples(rows, rows.where("split = 'train'"))
+    return save(filled.select("segment", "signal", "label", "split"), f"{out}/signals")
 
 
 def _sample_moments(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -51,6 +51,24 @@ def first_drug_precedes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph.first_drug_precedes(meds, ph.T2DM_MED, ph.T1DM_MED)
 
 
+def diabetes_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis records whose code is diabetes-related, by list or by the prefix ``250.``."""
+    codes = spark.createDataFrame([(c,) for c in ph.DM_RELATED_DX], "code string")
+    return ph.filter_codes(encounter_diagnoses(spark, data_dir), "code", codes, ["250."])
+
+
+def type2_patients_on_both_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with a type 2 diagnosis and orders of both drug kinds, but no type 1 diagnosis."""
+    dx, meds = encounter_diagnoses(spark, data_dir), conform_medications(spark, data_dir)
+
+    def having(rows: DataFrame, column: str, listed: tuple[str, ...]) -> DataFrame:
+        plain = sorted({v.strip().lower() for v in listed})
+        return rows.where(F.lower(F.trim(column)).isin(plain)).select(F.trim("Member_ID").alias("Member_ID"))
+
+    orders = [having(meds, "drug_name", drugs) for drugs in (ph.T1DM_MED, ph.T2DM_MED)]
+    return ph.cohort_select([having(dx, "code", ph.T2DM_DX), *orders], [having(dx, "code", ph.T1DM_DX)])
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ph.phenotype_labels(ph.patient_flags(*feeds(spark, data_dir)))
 

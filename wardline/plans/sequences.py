@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.functions.ranking import with_row_number
 from wardline.operators import cohorts as co
 from wardline.operators import sequences as sq
 from wardline.sources import readers as rd
@@ -41,3 +43,12 @@ def feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     seqs, _ = _sequences(spark, data_dir)
     return sq.visit_matrix(seqs)
+
+
+def padded_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
+    """Visit sequences in batches of consecutive patients, padded to each batch's longest."""
+    seqs, _ = _sequences(spark, data_dir)
+    numbered = with_row_number(seqs.select("patient_id", "label", "visits"), ["patient_id"], "rank")
+    rows = numbered.withColumn("batch", F.floor(F.col("rank") / batch_size))
+    return sq.pad_sequences(rows, "batch").select(
+        "patient_id", "batch", F.col("position").cast("int"), "length", F.col("label").cast("int").alias("label"), "padded")

@@ -29,6 +29,6 @@ def write_table(df: DataFrame, path: str, sep: str = ",", header: bool = True, o
 
 
 def write_predictions(scored: DataFrame, path: str, soft: bool = True, key: str = "patient_id") -> None:
-    """Write (id, probability) or (id, prediction) under a header, ordered by id."""
+    """Write (id, label) under a header, ordered by id; the label is the probability or the prediction."""
     value = "probability" if soft else "prediction"
-    write_table(scored.select(key, F.col(value)), path, order_by=[key])
+    write_table(scored.select(key, F.col(value).alias("label")), path, order_by=[key])

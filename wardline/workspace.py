@@ -2,26 +2,23 @@
 
 Every job writes its side outputs below the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), in a fresh run folder, so executors on any host can
-read them back.  A folder is created only when the session names none, which is
-what happens in a local test session.
+read them back.  A session that names none gets one under its warehouse folder.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local one if unset."""
+    """The shared checkpoint folder of the session, set to one in the warehouse folder if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="wardline-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/wardline-checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -30,8 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/wardline/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
