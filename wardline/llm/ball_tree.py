@@ -95,7 +95,7 @@ def _searched(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
         if not left.num_rows or not right.num_rows:
             none = pa.array([], pa.int64())
             return pa.table({"query_id": none, "vec_id": none, "score": none})
-        own = left["id"].to_numpy()
+        own = left["query"].to_numpy()
         number, found, score = search(
             _matrix(left["v"], left.num_rows), own, left["least"].to_numpy(), _matrix(right["v"], right.num_rows), right["id"].to_numpy(), k)
         return pa.table({"query_id": own[number], "vec_id": found, "score": score})
@@ -116,16 +116,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_id
     points = cut(rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("v"), F.size(vector).alias("dim"), is_query.alias("asks")))
     total, asking = points.agg(F.count("id"), F.count(F.when(F.col("asks"), 1))).first()
     shards, blocks = max(1, -(-total // SHARD_ROWS)), max(1, -(-asking // BLOCK_QUERIES))
-    spread = lambda seed, n: F.pmod(F.xxhash64("id", "v", F.lit(seed)), F.lit(n)).cast("int")
-    held = points.drop("asks").withColumn("shard", spread(1, shards)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    spread = lambda seed, n: F.pmod(F.xxhash64("query", "v", F.lit(seed)), F.lit(n)).cast("int")
+    held = points.drop("asks").withColumn("shard", F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     queries = (
-        points.where("asks").groupBy("id").agg(F.min("v").alias("v"))
+        points.where("asks").groupBy(F.col("id").alias("query")).agg(F.min("v").alias("v"))
         .withColumn("dim", F.size("v")).withColumn("block", spread(2, blocks)).withColumn("home", spread(3, shards))
     )
     first = cut(_searched(queries.withColumn("shard", F.col("home")).withColumn("least", F.lit(_LOWEST)), held, k))
     known = first.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).alias("least"))
     others = (
-        queries.join(known, F.col("id") == F.col("query_id"), "left").drop("query_id")
+        queries.join(known, F.col("query") == F.col("query_id"), "left").drop("query_id")
         .withColumn("least", F.coalesce("least", F.lit(_LOWEST)))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home")
     )

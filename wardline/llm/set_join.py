@@ -35,6 +35,9 @@ VERIFYING = 20.0
 UNKNOWN = 0.05
 #: Texts up to this number are looked up by a broadcast of their keys; more by a shuffle.
 BROADCAST_KEYS = 1 << 21
+#: Pairs of whole texts that a Python worker holds at once.
+PAIRS_AT_ONCE = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,12 @@ def frequent_shingles(documents: DataFrame, text: str, rule: Rule) -> tuple[np.n
         for batch in batches:
             sets = [shingle_set(d, rule.words) for tokens in tokenize(batch[text], FIELDS) for d in tokens.documents()]
             if sets:
-                found, times = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([found[times > 1].view(np.int64), times[times > 1]], ["shingle", "n"])
+                found = np.concatenate(sets)
+                del sets
+                found.sort()
+                again = np.flatnonzero(found[1:] == found[:-1])
+                repeated, times = np.unique(found[again], return_counts=True)
+                yield pa.RecordBatch.from_arrays([repeated.view(np.int64), times + 1], ["shingle", "n"])
 
     counts = documents.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
@@ -157,8 +164,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
         sets = zip(*[(shingle_set(d, rule.words) for t in tokenize(side, FIELDS) for d in t.documents()) for side in (left, right)], strict=True)
         return pa.array([rule.linked(a, b) for a, b in sets], pa.bool_())
 
+    spark = pairs.sparkSession
+    rows = spark.conf.get(_BATCH_ROWS)
     sides = [texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in ("a", "b")]
-    return cut(pairs.join(sides[0], "a").join(sides[1], "b").where(linked("text_a", "text_b")).select("a", "b"))
+    spark.conf.set(_BATCH_ROWS, str(min(int(rows), PAIRS_AT_ONCE)))
+    try:
+        return cut(pairs.join(sides[0], "a").join(sides[1], "b").where(linked("text_a", "text_b")).select("a", "b"))
+    finally:
+        spark.conf.set(_BATCH_ROWS, rows)
 
 
 def _texts(documents: DataFrame, text: str, nodes: DataFrame, wanted: DataFrame, path: str) -> DataFrame:

@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one slice holds, unless a single document is longer.
-SLICE_BYTES = 1 << 21
-_PIECE = 1 << 20
+SLICE_BYTES = 1 << 20
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
 
