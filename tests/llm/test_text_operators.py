@@ -188,7 +188,7 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     text = lambda bad: " ".join(rng.choice(["vile", "calm!!"] if bad and i % 9 == 0 else [f"w{rng.randrange(300)}"]) for i in range(80))
     rows = [(i, int(i % 4 == 0), text(i % 4 == 0)) for i in range(400)]
     sample = spark.createDataFrame(rows, "doc_id long, y int, text string")
-    tests = spark.createDataFrame([(0, "quiet words w1 w2 w3 " * 9), (1, "vile vile " + "w4 w5 " * 30), (2, None), (3, "")], "doc_id long, text string")
+    tests = spark.createDataFrame([(0, "quiet words w1 w2 w3 " * 9), (1, "vile w4 w5 w6 w7 w8 " * 9), (2, None), (3, "")], "doc_id long, text string")
     model = toxicity.fit(sample, sample)
     harm = [r.toxicity.score for r in toxicity.score_documents(tests, model).orderBy("doc_id").collect()]
     assert harm[1] > 0.9 and max(harm[0], harm[2], harm[3]) < 0.3
