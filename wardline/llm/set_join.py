@@ -14,11 +14,12 @@ groups are joined afterwards.  No link between groups is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
@@ -35,9 +36,23 @@ VERIFYING = 20.0
 UNKNOWN = 0.05
 #: Texts up to this number are looked up by a broadcast of their keys; more by a shuffle.
 BROADCAST_KEYS = 1 << 21
-#: Pairs of whole texts that a Python worker holds at once.
+#: Texts, and pairs of texts, that a Python worker holds at once.
+TEXTS_AT_ONCE = 2_000
 PAIRS_AT_ONCE = 500
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Shingles that are counted together.
+COUNTED_AT_ONCE = 1 << 21
+
+
+@contextmanager
+def _batches_of(spark: SparkSession, most: int) -> Iterator[None]:
+    """Jobs run inside send at most so many rows to a Python worker at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(rows), most) if int(rows) > 0 else most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, rows)
 
 
 @dataclass(frozen=True)
@@ -59,20 +74,29 @@ class Rule:
 def frequent_shingles(documents: DataFrame, text: str, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted by hash, and their counts.
 
-    All documents are counted.  A shingle that occurs once in a batch is left out
-    there, so only repeated ones are shuffled and a count can be short by one a batch.
+    All documents are counted, in groups of about ``COUNTED_AT_ONCE`` shingles.  One
+    that occurs once in a group is left out there, so only repeated ones are shuffled
+    and a count can be short by one a group.
     """
 
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        sets.clear()
+        found.sort()
+        shingles, times = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([shingles.view(np.int64), times + 1], ["shingle", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            sets = [shingle_set(d, rule.words) for tokens in tokenize(batch[text], FIELDS) for d in tokens.documents()]
-            if sets:
-                found = np.concatenate(sets)
-                del sets
-                found.sort()
-                again = np.flatnonzero(found[1:] == found[:-1])
-                repeated, times = np.unique(found[again], return_counts=True)
-                yield pa.RecordBatch.from_arrays([repeated.view(np.int64), times + 1], ["shingle", "n"])
+            for tokens in tokenize(batch[text], FIELDS):
+                for words in tokens.documents():
+                    sets.append(shingle_set(words, rule.words))
+                    held += len(sets[-1])
+                if held > COUNTED_AT_ONCE:
+                    yield repeated(sets)
+                    held = 0
+        yield repeated(sets)
 
     counts = documents.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
@@ -164,14 +188,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
         sets = zip(*[(shingle_set(d, rule.words) for t in tokenize(side, FIELDS) for d in t.documents()) for side in (left, right)], strict=True)
         return pa.array([rule.linked(a, b) for a, b in sets], pa.bool_())
 
-    spark = pairs.sparkSession
-    rows = spark.conf.get(_BATCH_ROWS)
     sides = [texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in ("a", "b")]
-    spark.conf.set(_BATCH_ROWS, str(min(int(rows), PAIRS_AT_ONCE)))
-    try:
+    with _batches_of(pairs.sparkSession, PAIRS_AT_ONCE):
         return cut(pairs.join(sides[0], "a").join(sides[1], "b").where(linked("text_a", "text_b")).select("a", "b"))
-    finally:
-        spark.conf.set(_BATCH_ROWS, rows)
 
 
 def _texts(documents: DataFrame, text: str, nodes: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
@@ -191,10 +210,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     rows are copies of each other.
     """
     folder = run_dir(documents.sparkSession, "set_join")
-    described = _describe(text, rule, *frequent_shingles(documents, text, rule))
-    sets = save(
-        documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), described.alias("s")).select("key", "copy", "s.*"),
-        f"{folder}/sets")
+    with _batches_of(documents.sparkSession, TEXTS_AT_ONCE):
+        described = _describe(text, rule, *frequent_shingles(documents, text, rule)).alias("s")
+        sets = save(
+            documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), described).select("key", "copy", "s.*"),
+            f"{folder}/sets")
     nodes = save(
         sets.where("size > 0").groupBy(F.col("signature").alias("node"))
         .agg(F.min("key").alias("key"), F.min("copy").alias("copy"), *[F.first(c).alias(c) for c in ("size", "need", "rare", "prefix")]),
