@@ -230,10 +230,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links = _verified(proposed, _texts(documents, text, nodes, _ends(proposed), f"{folder}/led_texts"), rule)
     groups = connected_components(links)
 
-    rooted = cut(shared.select(*_POSTING).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # The first shingle that two linked documents share leaves each enough to reach the overlap.
+    early = shared.select("shingle", "node", "size", "place").where((F.col("size") - F.col("place")) * 100 >= F.col("size") * rule.percent)
+    rooted = cut(early.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     open_ = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     rest = cut(rooted.join(open_.select("shingle"), "shingle", "left_semi"))
-    pairs = cut(_crossing(rest, rule))
+    pairs = cut(_crossing(rest, nodes, rule))
     more = _verified(pairs, _texts(documents, text, nodes, _ends(pairs), f"{folder}/crossing_texts"), rule)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
@@ -267,18 +269,23 @@ def _can_link(rule: Rule) -> Column:
     return (F.col("n") >= F.col("need")) & _sizes_fit("size_a", "size_b", rule) & (most * (100 + rule.percent) >= overlap)
 
 
-def _crossing(rows: DataFrame, rule: Rule) -> DataFrame:
-    """Candidate pairs between different groups: enough shared prefix shingles, early enough in both sets."""
+def _crossing(rows: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """Candidate pairs between different groups: enough shared prefix shingles.
+
+    Two documents meet only in a shingle that can be the first they share: what follows
+    it in both sets must suffice for a link.  In a passage that many documents hold
+    among much else, hardly any two do.  The shared shingles of those that meet are
+    then counted.
+    """
     x, y = rows.alias("x"), rows.alias("y")
-    need = F.least("x.need", "y.need")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    overlap = (F.col("x.size") + F.col("y.size")) * rule.percent
-    early = (left + need - 1) * (100 + rule.percent) >= overlap
+    first = left * (100 + rule.percent) >= (F.col("x.size") + F.col("y.size")) * rule.percent
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-                 & (F.col("x.root") != F.col("y.root")) & _sizes_fit("x.size", "y.size", rule) & early)
-    return met.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("x.place").alias("n"), F.min(need).alias("need"), *_last_places("x.size", "y.size", "x.place", "y.place"),
-    ).where(_can_link(rule)).select("a", "b")
+                 & (F.col("x.root") != F.col("y.root")) & _sizes_fit("x.size", "y.size", rule) & first)
+    pairs = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    sides = [nodes.select(F.col("node").alias(n), F.col("need").alias(f"need_{n}"), F.col("prefix").alias(f"prefix_{n}")) for n in ("a", "b")]
+    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(shared >= F.least("need_a", "need_b")).select("a", "b")
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", rule: Rule = Rule()) -> DataFrame:
