@@ -69,6 +69,15 @@ def test_groups_equal_all_pairs(documents, percent):
     assert sorted((str(r.doc_id), r["size"], str(r.component)) for r in got) == want
 
 
+def test_masks_differ_in_no_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
+    for size, changed in ((1, 1), (40, 3), (400, 60), (2500, 400)):
+        a, b = pool[:size], np.append(pool[changed:size], pool[size:size + changed // 2])
+        bits = [np.unpackbits(set_join.parity_mask(x).view(np.uint8)) for x in (a, b)]
+        assert (bits[0] != bits[1]).sum() <= len(np.setxor1d(a, b))
+
+
 def test_set_join_of_nothing(documents):
     assert set_join.near_duplicates(documents.limit(0)).count() == 0
 

@@ -39,6 +39,8 @@ BROADCAST_KEYS = 1 << 21
 #: Texts, and pairs of texts, that a Python worker holds at once.
 TEXTS_AT_ONCE = 2_000
 PAIRS_AT_ONCE = 500
+#: 64-bit words of a set's parity mask.
+MASK_WORDS = 8
 #: Shingles that are counted together.
 COUNTED_AT_ONCE = 1 << 21
 
@@ -116,18 +118,28 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, rule: Rule) -> tuple[int
     return best, order[: size - least + best]
 
 
+def parity_mask(shingles: np.ndarray) -> np.ndarray:
+    """``MASK_WORDS`` 64-bit words; bit i tells whether an odd number of the shingles fall to i.
+
+    Two masks differ in no more bits than the sets differ in shingles.
+    """
+    bits = 64 * MASK_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _describe(text: str, rule: Rule, frequent: np.ndarray, counts: np.ndarray) -> Column:
-    """Struct of set size, signature, shingles needed, number of rare prefix shingles, and the prefix."""
+    """Struct of set size, signature, shingles needed, number of rare prefix shingles, the prefix, and the parity mask."""
 
-    @F.arrow_udf("size int, signature long, need int, rare int, prefix array<long>")
+    @F.arrow_udf("size int, signature long, need int, rare int, prefix array<long>, mask array<long>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, signatures, needs, rares, prefixes = [], [], [], [], []
+        sizes, signatures, needs, rares, prefixes, masks = [], [], [], [], [], []
         for tokens in tokenize(texts, FIELDS):
             for words in tokens.documents():
                 own = shingle_set(words, rule.words)
                 sizes.append(len(own))
                 if not len(own):
-                    for column in (signatures, needs, rares, prefixes):
+                    for column in (signatures, needs, rares, prefixes, masks):
                         column.append(None)
                     continue
                 frequency = np.ones(len(own), np.int64)
@@ -140,9 +152,11 @@ def _describe(text: str, rule: Rule, frequent: np.ndarray, counts: np.ndarray) -
                 needs.append(need)
                 rares.append(int((frequency[first] == 1).sum()))
                 prefixes.append(own[first].view(np.int64))
+                masks.append(parity_mask(own))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int32()), pa.array(signatures, pa.int64()), pa.array(needs, pa.int32()), pa.array(rares, pa.int32()),
-             pa.array(prefixes, pa.list_(pa.int64()))], ["size", "signature", "need", "rare", "prefix"])
+             pa.array(prefixes, pa.list_(pa.int64())), pa.array(masks, pa.list_(pa.int64()))],
+            ["size", "signature", "need", "rare", "prefix", "mask"])
 
     return describe.asNondeterministic()(text)  # keeps Spark from tokenising once a field
 
@@ -217,7 +231,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             f"{folder}/sets")
     nodes = save(
         sets.where("size > 0").groupBy(F.col("signature").alias("node"))
-        .agg(F.min("key").alias("key"), F.min("copy").alias("copy"), *[F.first(c).alias(c) for c in ("size", "need", "rare", "prefix")]),
+        .agg(F.min("key").alias("key"), F.min("copy").alias("copy"), *[F.first(c).alias(c) for c in ("size", "need", "rare", "prefix", "mask")]),
         f"{folder}/nodes")
     spelled = nodes.select("node", "size", "need", "rare", F.posexplode("prefix").alias("place", "shingle"))
     ordered = spelled.repartitionByRange("shingle", "rare", "node").sortWithinPartitions("shingle", "rare", "node")
@@ -234,7 +248,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     early = shared.select("shingle", "node", "size", "place").where((F.col("size") - F.col("place")) * 100 >= F.col("size") * rule.percent)
     rooted = cut(early.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     open_ = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = cut(rooted.join(open_.select("shingle"), "shingle", "left_semi"))
+    rest = cut(rooted.join(open_.select("shingle"), "shingle", "left_semi").join(nodes.select("node", "mask"), "node"))
     pairs = cut(_crossing(rest, nodes, rule))
     more = _verified(pairs, _texts(documents, text, nodes, _ends(pairs), f"{folder}/crossing_texts"), rule)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
@@ -256,6 +270,12 @@ def _sizes_fit(a: str, b: str, rule: Rule) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * rule.percent
 
 
+def _masks_fit(a: str, b: str, size_a: str, size_b: str, rule: Rule) -> Column:
+    """Whether the masks differ in no more bits than linked sets of these sizes may differ in shingles."""
+    apart = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(MASK_WORDS)), F.lit(0))
+    return apart * (100 + rule.percent) <= (F.col(size_a) + F.col(size_b)) * (100 - rule.percent)
+
+
 def _last_places(size_a: str, size_b: str, place_a: str, place_b: str) -> list[Column]:
     """Aggregates of a pair's shared prefix shingles: both sizes and what follows the last shared one."""
     return [F.first(size_a).alias("size_a"), F.first(size_b).alias("size_b"),
@@ -273,15 +293,16 @@ def _crossing(rows: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
     """Candidate pairs between different groups: enough shared prefix shingles.
 
     Two documents meet only in a shingle that can be the first they share: what follows
-    it in both sets must suffice for a link.  In a passage that many documents hold
-    among much else, hardly any two do.  The shared shingles of those that meet are
-    then counted.
+    it in both sets must suffice for a link, and their parity masks must not differ too
+    much.  In a passage that many documents hold among much else, hardly any two do.
+    The shared shingles of those that meet are then counted.
     """
     x, y = rows.alias("x"), rows.alias("y")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     first = left * (100 + rule.percent) >= (F.col("x.size") + F.col("y.size")) * rule.percent
     met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-                 & (F.col("x.root") != F.col("y.root")) & _sizes_fit("x.size", "y.size", rule) & first)
+                 & (F.col("x.root") != F.col("y.root")) & _sizes_fit("x.size", "y.size", rule) & first
+                 & _masks_fit("x.mask", "y.mask", "x.size", "y.size", rule))
     pairs = met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     sides = [nodes.select(F.col("node").alias(n), F.col("need").alias(f"need_{n}"), F.col("prefix").alias(f"prefix_{n}")) for n in ("a", "b")]
     shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
