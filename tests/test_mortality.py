@@ -103,3 +103,18 @@ def test_svmlight_line_format(spark):
     ).withColumn("features", F.array_sort("features"))
     line = svmlight_lines(vec).first().line
     assert line == "1 0:0.333333 2:0.500000 "
+
+
+def test_a_patient_s_events_are_joined_in_parts(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = spark.range(900).selectExpr(
+            "id % 2 as patient_id", "concat('c', id % 30) as event_id", "date'2020-01-01' as timestamp", "1.0D as value")
+        index = spark.createDataFrame([(0, 1), (1, 0)], "patient_id long, label int").selectExpr("*", "date'2020-01-02' as index_date")
+        counts = fe.aggregate_events(co.observation_window(events, index))
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(patient_id" in plan and plan.count("Exchange hashpartitioning") == 3
+        assert counts.count() == 30 and {r.n for r in counts.collect()} == {30}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

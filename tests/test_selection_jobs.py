@@ -64,3 +64,10 @@ def test_padded_batches_keep_visits_and_equal_lengths(spark, small_dir):
         assert len(batch) <= 32 and batch.padded.map(len).nunique() == 1
         assert batch.sort_values(["length", "patient_id"], ascending=[False, True]).position.tolist() == list(range(len(batch)))
     assert (rows.padded.map(len) >= rows.length).all()
+
+
+def test_stored_models_score_as_before(spark, small_dir):
+    rows = linear_models.model_store_round_trip(spark, small_dir).collect()
+    assert rows and {r.model for r in rows} == {"sgd", "ensemble"}
+    assert len({(r.model, r.patient_id) for r in rows}) == len(rows)
+    assert all(r.probability == r.reloaded_probability for r in rows)

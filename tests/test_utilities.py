@@ -47,3 +47,13 @@ def test_filter_codes_and_cohort_select(spark):
     b = spark.createDataFrame([("b",), ("c",)], "Member_ID string")
     x = spark.createDataFrame([("c",)], "Member_ID string")
     assert [r.Member_ID for r in ph.cohort_select([a, b], [x]).collect()] == ["b"]
+
+
+def test_csv_rows_do_not_depend_on_the_columns_read(spark):
+    path = f"{tempfile.mkdtemp(prefix='wardline-csv-')}/notes.csv"
+    with open(path, "w", newline="") as f:
+        # Made-up rows for the test: a quoted line break, a short row, a long row and a wrong type.
+        f.write('id,note,n\n1," a ""b"",\r\nc\\",2\n2,short\n3,long,4,5\n4,,\n5,x,many\n')
+    table = files.register_csv(spark, path, schema="id long, note string, n int")
+    assert [tuple(r) for r in table.orderBy("id").collect()] == [(1, ' a "b",\r\nc\\', 2), (4, None, None)]
+    assert table.count() == len(table.select("note").collect()) == len(table.select("id").collect()) == 2

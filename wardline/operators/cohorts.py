@@ -61,9 +61,24 @@ def index_dates(events: DataFrame, deaths: DataFrame, prediction_days: int = 30)
     )
 
 
+#: Parts that a patient's events are joined in.
+EVENT_PARTS = 16
+
+
+def with_index(events: DataFrame, index: DataFrame) -> DataFrame:
+    """Events with their patient's index row.
+
+    One patient may hold a large share of all events, so each patient's events are
+    dealt to ``EVENT_PARTS`` parts by code, and the index row goes to every part.
+    """
+    part = F.pmod(F.hash("event_id"), F.lit(EVENT_PARTS))
+    everywhere = index.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(EVENT_PARTS - 1))))
+    return events.withColumn("_part", part).join(everywhere, ["patient_id", "_part"]).drop("_part")
+
+
 def align_events(events: DataFrame, index: DataFrame) -> DataFrame:
     """Every event with its patient's label and index date minus event day."""
-    return events.join(index, "patient_id", "inner").select(
+    return with_index(events, index).select(
         "patient_id",
         "event_id",
         "value",
@@ -75,7 +90,7 @@ def align_events(events: DataFrame, index: DataFrame) -> DataFrame:
 def observation_window(events: DataFrame, index: DataFrame, days: int = 2000) -> DataFrame:
     """Events with index - days <= day <= index, both ends inclusive; keeps label."""
     return (
-        events.join(index, "patient_id", "inner")
+        with_index(events, index)
         .where(F.datediff("index_date", "timestamp").between(0, days))
         .select("patient_id", "label", "event_id", F.col("timestamp").alias("event_date"), "value")
     )

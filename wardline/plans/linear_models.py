@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators import features as fe
 from wardline.operators import linear as li
 from wardline.operators import metrics as me
 from wardline.operators import sampling as sa
+from wardline.operators.model_store import load_table, save_table
 from wardline.plans import mortality as mo
 from wardline.sources.files import write_predictions
-from wardline.workspace import run_dir, save
+from wardline.workspace import cut, run_dir, save
 
 
 def standin_weights(samples: DataFrame) -> DataFrame:
@@ -108,6 +110,43 @@ def sgd_ensemble_job(spark: SparkSession, data_dir: str, n_models: int = 5, rati
     return scores
 
 
+def save_models(folder: str, vocabulary: DataFrame, maxima: DataFrame, sgd: DataFrame, ensemble: DataFrame) -> None:
+    """Replace the models stored in ``folder``, with all that scoring needs."""
+    for name, table in (("vocabulary", vocabulary), ("maxima", maxima), ("sgd", sgd), ("ensemble", ensemble)):
+        save_table(table, f"{folder}/{name}")
+
+
+def score_counts(counts: DataFrame, vocabulary: DataFrame, maxima: DataFrame, sgd: DataFrame, ensemble: DataFrame) -> DataFrame:
+    """(model, patient_id, label, probability) from counts per code, for both models.
+
+    Codes outside the vocabulary add nothing; a patient with no other codes scores one half.
+    """
+    known = fe.max_scale(fe.encode_features(counts, vocabulary), maxima)
+    bare = counts.select("patient_id", "label").distinct().select("patient_id", "label", F.lit(-1).alias("idx"), F.lit(0.0).alias("value"))
+    samples = known.select("patient_id", "label", "idx", "value").unionByName(bare)
+    scored = {"sgd": li.linear_score(samples, sgd), "ensemble": li.ensemble_score(samples, ensemble)}
+    each = [s.select(F.lit(n).alias("model"), "patient_id", F.col("label").cast("int").alias("label"), "probability") for n, s in scored.items()]
+    return each[0].unionByName(each[1])
+
+
+def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's score before models are saved, and by the saved models alone."""
+    out = run_dir(spark, "model_store")
+    events, deaths = mo._inputs(spark, data_dir)
+    counts = save(fe.aggregate_events(mo._windowed(events, deaths)), f"{out}/counts")
+    vocabulary = cut(fe.build_vocabulary(counts))
+    encoded = fe.encode_features(counts, vocabulary)
+    maxima = cut(fe.feature_maxima(encoded))
+    samples = save(fe.max_scale(encoded, maxima), f"{out}/samples")
+    bags = save(sa.bag_samples(samples.select("patient_id").distinct()), f"{out}/bags")
+    models = vocabulary, maxima, li.sgd_train(samples, 0.01, 0.0), li.ensemble_train(samples, bags)
+    before = save(score_counts(counts, *models), f"{out}/before")
+    save_models(f"{out}/store", *models)
+    stored = [load_table(spark, f"{out}/store/{name}") for name in ("vocabulary", "maxima", "sgd", "ensemble")]
+    after = score_counts(counts, *stored).select("model", "patient_id", F.col("probability").alias("reloaded_probability"))
+    return before.join(after, ["model", "patient_id"]).select("model", "patient_id", "label", "probability", "reloaded_probability")
+
+
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write hard and soft prediction files of the scored patients and read both back."""
     out = run_dir(spark, "predictions")

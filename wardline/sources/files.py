@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def register_csv(spark: SparkSession, path: str, name: str | None = None, schema: str | None = None) -> DataFrame:
     """Read a header CSV, dropping malformed rows, and register it as a SQL view.
 
-    The view name defaults to the file's stem.  Without a schema, column types
-    are inferred.
+    A row is malformed if its number of fields is not the header's, or if a value
+    does not fit its column's type.  The same rows remain whichever columns are read.
+    Fields may hold quoted commas, quotes and line breaks; empty ones are NULL.  The
+    view name defaults to the file's stem.  Without a schema, column types are inferred.
     """
-    reader = spark.read.option("header", True).option("mode", "DROPMALFORMED")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    table = reader.csv(path)
+    reader = spark.read.options(
+        header=True, mode="DROPMALFORMED", multiLine=True, lineSep="\n", escape='"', columnPruning=False,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    types = StructType.fromDDL(schema) if schema else reader.option("inferSchema", True).csv(path).schema
+    text = reader.option("inferSchema", False).schema(StructType([StructField(f.name, StringType()) for f in types])).csv(path)
+    typed = {f.name: text[f"`{f.name}`"].try_cast(f.dataType) for f in types if f.dataType != StringType()}
+    fits = reduce(and_, [text[f"`{n}`"].isNull() | c.isNotNull() for n, c in typed.items()], F.lit(True))
+    table = text.where(fits).withColumns(typed) if typed else text
     view = name or os.path.splitext(os.path.basename(path.rstrip("/")))[0]
     table.createOrReplaceTempView(view)
     return table
