@@ -191,6 +191,16 @@ def test_maximal_segments_equal_the_recursive_definition():
         assert max((s for *_, s in got), default=0) == max((s for *_, s in slow(scores)), default=0)
 
 
+def test_rare_words_of_toxic_rows_alone_count():
+    """Invented counts: rare words with and without a harmless use, and an even one."""
+    toxic, other = np.array([94.0, 94.0, 12.0, 10.0]), np.array([0.0, 1.0, 0.0, 80.0])
+    model = toxicity.build_model(np.arange(1, 5, dtype=np.uint64), toxic, other, toxic + other, 9e5, 7.2e6, 2.7e7, 0.1)
+    assert model.terms.tolist() == [1, 2, 3] and model.scores[0] > model.scores[2]
+    scores = np.zeros(80)
+    scores[40] = model.scores[0]
+    assert [p[:2] for p in toxicity.passages(scores, model)] == [(40, 40)]
+
+
 def test_classifiers_learn_and_score_odd_texts(spark):
     """Invented words: 'vile' marks the toxic rows, runs of '!!' the poor ones."""
     rng = random.Random(5)

@@ -24,7 +24,7 @@ from wardline.llm.text import WORDS, Tokens, tokenize
 PRIOR_WORDS = 2000.0
 #: Bytes of the word beginnings that count as terms beside the whole words.
 STEMS = (4, 6, 8)
-#: Standard errors taken off the log-odds, and what must remain of them: a common word's small bias is no sign.
+#: Standard errors by which a term's log-odds must be proven, and the least to be proven: a common word's small bias is no sign.
 SIGNIFICANT = 1.96
 LEAST_ODDS = 1.0
 #: Most terms kept, by count in toxic documents.
@@ -58,15 +58,30 @@ def decay_rate(chances: np.ndarray, scores: np.ndarray) -> float:
     return low or high
 
 
+def proven_odds(toxic: np.ndarray, other: np.ndarray, toxic_words: float, other_words: float) -> np.ndarray:
+    """Lower bound of the log-odds by the counts alone, from the score interval of each term's toxic share.
+
+    It grows with the count and stays finite for a term that other documents never hold.
+    """
+    n, z = toxic + other, SIGNIFICANT ** 2
+    low = toxic + z / 2 - np.sqrt(z * (toxic * other / n + z / 4))
+    return np.log(low / (n + z - low)) - np.log(toxic_words / other_words)
+
+
 def build_model(
     terms: np.ndarray, toxic: np.ndarray, other: np.ndarray, corpus: np.ndarray,
     toxic_words: float, other_words: float, corpus_words: float, share: float,
 ) -> ToxicityModel:
-    """Model from each term's counts in toxic, other and all documents, and the three totals."""
+    """Model from each term's counts in toxic, other and all documents, and the three totals.
+
+    A term too rare for its frequency in harmless text to be known scores what its counts prove.
+    """
     prior = PRIOR_WORDS * np.maximum(corpus, 1) / max(corpus_words, 1.0)
     a, b = toxic + prior, other + prior
     odds = np.log(a / (toxic_words + PRIOR_WORDS - a)) - np.log(b / (other_words + PRIOR_WORDS - b))
-    keep = odds - SIGNIFICANT * np.sqrt(1 / a + 1 / b) > LEAST_ODDS
+    known = odds - SIGNIFICANT * np.sqrt(1 / a + 1 / b) > LEAST_ODDS
+    odds = np.where(known, odds, np.minimum(odds, proven_odds(toxic, other, max(toxic_words, 1.0), max(other_words, 1.0))))
+    keep = odds > LEAST_ODDS
     terms, odds, chances = terms[keep], odds[keep], b[keep] / (other_words + PRIOR_WORDS)
     order = np.argsort(terms)
     rest = -1.0
