@@ -146,13 +146,23 @@ def test_mix_meets_targets_in_training_order(spark, documents):
     rows = documents.where("length(text) < 10000 or text is null")
     plan = curriculum.plan_mix(rows).toPandas()
     assert (plan.taken <= 2 * plan["size"]).all() and len(plan) == rows.count()
-    by = plan.groupby(plan.source.fillna("~")).agg(size=("size", "sum"), target=("target", "max"), taken=("taken", "sum"))
-    assert (abs(by.taken - by.target) <= 1).all() and abs(by.target.sum() - 1.5 * by["size"].sum()) < 1e-3
+    assert (plan.taken == plan["size"] * plan.places.map(len)).all()
+    by = plan.groupby(plan.source.fillna("~")).agg(size=("size", "sum"), most=("size", "max"), target=("target", "max"), taken=("taken", "sum"))
+    assert (abs(by.taken - by.target) <= by.most / 2).all() and abs(by.target.sum() - 1.5 * by["size"].sum()) < 1e-3
     assert all(0 <= p["position"] <= 1 for places in plan.places for p in places)
     mixed = curriculum.mix_documents(rows.where("doc_id is not null").dropDuplicates(["doc_id"]))
     assert mixed.columns == rows.columns and mixed.count() > 0
 
 
+def test_mix_of_many_small_sources_holds_whole_texts(spark):
+    texts = {i: " ".join(f"d{i}w{j}" for j in range(12)) for i in range(9)}
+    table = spark.createDataFrame([(i, t, f"s{i}") for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = curriculum.mix_documents(table).collect()
+    assert {r.doc_id for r in mixed} == set(texts) and all(r.text == texts[r.doc_id] for r in mixed)
+    taken = {r.doc_id: r.taken for r in curriculum.plan_mix(table).collect()}
+    assert taken == {i: 12 * sum(r.doc_id == i for r in mixed) for i in texts}
+
+
 def test_demand_is_inverted(spark):
     schedule = (1.3, 1.0, 0.7)
     times = spark.range(101).select(curriculum.time_of_demand(F.col("id") / 100.0, schedule).alias("t")).toPandas().t

@@ -74,10 +74,11 @@ def plan_mix(
 
     ``places`` lists the document's copies in the mix with the training position
     (0 to 1) and words of each.  A source is passed through in a fixed random order,
-    again from its start when it is used up, until its target is met; only the last
-    document of a source is taken in part.  Null sources form one source, sorted
-    last; null and empty texts have no words and no places.  Running sums go over
-    one range-partitioned sort, so a large source is spread over many tasks.
+    again from its start when it is used up, until its target is met.  Documents are
+    taken whole: the last one is taken or left, whichever comes nearer to the target.
+    Null sources form one source, sorted last; null and empty texts have no words and
+    no places.  Running sums go over one range-partitioned sort, so a large source is
+    spread over many tasks.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     light = documents.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"))
@@ -89,7 +90,7 @@ def plan_mix(
     copies = []
     for copy in range(-int(-most // 1)):
         start = place + F.lit(copy) * F.col("source_size")
-        words = F.greatest(F.least(F.round("target").cast("long") - start, F.col("size")), F.lit(0)).cast("long")
+        words = F.when((F.col("target") - start) * 2 >= F.col("size"), F.col("size")).otherwise(0)
         met = start / F.greatest("target", F.lit(1.0))
         time = F.coalesce(*[F.when(F.col("turn") == i, time_of_demand(met, s)) for i, s in enumerate(SCHEDULES)])
         copies.append(F.struct(time.alias("position"), words.alias("words")))
@@ -99,26 +100,17 @@ def plan_mix(
     ).withColumn("taken", F.aggregate("places", F.lit(0).cast("long"), lambda n, c: n + c["words"]))
 
 
-def _first_words(text: Column, words: Column) -> Column:
-    """``text`` up to the end of its first ``words`` words."""
-    led = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    rest = F.element_at(F.split(text, r"[\x20\x09-\x0D]+", words.cast("int") + led + 1), -1)
-    return F.left(text, F.length(text) - F.length(rest))
-
-
 def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **targets: float) -> DataFrame:
     """The mix itself: the rows of ``documents``, once per copy taken, range-sorted by training position.
 
-    All columns are kept.  The one document of a source that is taken in part ends
-    after the words taken.  Rows that share a key share one plan.
+    All columns are kept, and texts are whole.  Rows that share a key share one plan.
     """
     plan = plan_mix(documents, key, source, text, **targets).where("taken > 0").groupBy(F.col(key).alias("__key")).agg(
-        F.min(F.struct("places", "size")).alias("__plan"))
+        F.min("places").alias("__places"))
     columns = documents.columns
     rows = (
         documents.join(plan, F.col(key).eqNullSafe(F.col("__key")))
-        .withColumn("__place", F.explode("__plan.places"))
+        .withColumn("__place", F.explode("__places"))
         .orderBy("__place.position", F.xxhash64(key))
     )
-    part = F.when(F.col("__place.words") < F.col("__plan.size"), _first_words(F.col(text), F.col("__place.words"))).otherwise(F.col(text))
-    return rows.withColumn(text, part).select(*columns)
+    return rows.select(*columns)
