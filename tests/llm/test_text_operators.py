@@ -69,6 +69,19 @@ def test_groups_equal_all_pairs(documents, percent):
     assert sorted((str(r.doc_id), r["size"], str(r.component)) for r in got) == want
 
 
+def test_rows_are_judged_one_by_one(spark):
+    """Null and repeated keys: one row of each text stays, and each is mixed by its own size."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("a", 20), ("b", 30), ("c", 40), ("d", 50)))
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, c), (2, c), (2, d), (3, None), (3, None)]
+    table = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    left = set_join.without_near_duplicates(table)
+    assert left.columns == table.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == sorted(
+        [("None", a), ("None", b), ("1", c), ("2", d), ("3", "None"), ("3", "None")])
+    mixed = [r.text for r in curriculum.mix_documents(table.where("text is not null"), share=2.0).collect()]
+    assert sorted(mixed) == sorted(2 * [t for _, t in rows if t])
+
+
 def test_masks_differ_in_no_more_bits_than_sets_in_shingles():
     draw = np.random.default_rng(5)
     pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.ranking import with_row_number, with_running_sums
-from wardline.workspace import run_dir, save
+from wardline.workspace import run_dir, save, with_row_id
 
 #: Weights of the sources in code point order, repeating, and each one's schedule:
 #: relative weight at the knots, linear between them.
@@ -69,8 +69,9 @@ def source_targets(sizes: DataFrame, source: str, share: float, most: float, wei
 
 def plan_mix(
     documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", share: float = 1.5, most: float = 2.0,
+    kept: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(key, source, size, source_size, target, taken, places)`` of every document.
+    """``(key, source, size, source_size, target, taken, places)`` of every document, and its columns ``kept``.
 
     ``places`` lists the document's copies in the mix with the training position
     (0 to 1) and words of each.  A source is passed through in a fixed random order,
@@ -81,8 +82,8 @@ def plan_mix(
     spread over many tasks.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    light = documents.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"))
-    summed = with_running_sums(light, [F.col("source").asc_nulls_last(), F.xxhash64("key", "size"), "key"], ["size"])
+    light = documents.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), *kept)
+    summed = with_running_sums(light, [F.col("source").asc_nulls_last(), F.xxhash64("key", "size"), "key", *kept], ["size"])
     sizes = summed.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = save(source_targets(sizes, "source", share, most), f"{run_dir(documents.sparkSession, 'curriculum')}/targets")
     rows = summed.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
@@ -96,21 +97,21 @@ def plan_mix(
         copies.append(F.struct(time.alias("position"), words.alias("words")))
     places = F.filter(F.array(*copies), lambda c: c["words"] > 0)
     return rows.select(
-        F.col("key").alias(key), F.col("d.source").alias(source), "size", "source_size", "target", places.alias("places"),
+        F.col("key").alias(key), F.col("d.source").alias(source), "size", "source_size", "target", places.alias("places"), *kept,
     ).withColumn("taken", F.aggregate("places", F.lit(0).cast("long"), lambda n, c: n + c["words"]))
 
 
 def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **targets: float) -> DataFrame:
     """The mix itself: the rows of ``documents``, once per copy taken, range-sorted by training position.
 
-    All columns are kept, and texts are whole.  Rows that share a key share one plan.
+    All columns are kept, and texts are whole.  Each row has its own plan, also where
+    keys are null or repeated.
     """
-    plan = plan_mix(documents, key, source, text, **targets).where("taken > 0").groupBy(F.col(key).alias("__key")).agg(
-        F.min("places").alias("__places"))
-    columns = documents.columns
+    numbered = with_row_id(documents, f"{run_dir(documents.sparkSession, 'curriculum')}/rows")
+    plan = plan_mix(numbered, key, source, text, **targets, kept=("__row",)).where("taken > 0").select("__row", "places")
     rows = (
-        documents.join(plan, F.col(key).eqNullSafe(F.col("__key")))
+        numbered.join(plan.withColumnRenamed("places", "__places"), "__row")
         .withColumn("__place", F.explode("__places"))
         .orderBy("__place.position", F.xxhash64(key))
     )
-    return rows.select(*columns)
+    return rows.select(*documents.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
 from wardline.llm.text import FIELDS, shingle_set, tokenize
-from wardline.workspace import cut, run_dir, save
+from wardline.workspace import cut, run_dir, save, with_row_id
 
 #: Frequent shingles whose order is known; all others count as rare, which changes the work, not the result.
 FREQUENT = 1 << 16
@@ -310,9 +310,14 @@ def _crossing(rows: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", rule: Rule = Rule()) -> DataFrame:
-    """``documents`` less all but the first of each group; rows that share a key stay or go together."""
-    found = near_duplicates(documents, key, text, rule)
-    extra = cut(found.where(F.col(key) != F.col("component")).select(F.col(key).alias("__extra")).distinct())
+    """``documents`` less all but the first row of each group, by key, null keys last.
+
+    Each row is judged by its own text, also where keys are null or repeated.
+    """
+    rows = with_row_id(documents, f"{run_dir(documents.sparkSession, 'set_join')}/rows")
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("__row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("__place"), text), "__place", text, rule)
+    extra = cut(found.where(F.col("__place") != F.col("component")).select(F.col("__place.row").alias("__row")))
     if extra.count() <= BROADCAST_KEYS:
         extra = F.broadcast(extra)
-    return documents.join(extra, F.col(key) == F.col("__extra"), "left_anti")
+    return rows.join(extra, "__row", "left_anti").select(*documents.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,3 +43,8 @@ def save(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame
     """Write ``df`` to ``path`` (overwrite) and return the table read back."""
     df.write.mode("overwrite").options(**options).format(fmt).save(path)
     return df.sparkSession.read.format(fmt).options(**options).load(path)
+
+
+def with_row_id(df: DataFrame, path: str, name: str = "__row") -> DataFrame:
+    """``df`` written to ``path`` and read back, with a number of its own for each row, equal rows included."""
+    return save(df.withColumn(name, F.monotonically_increasing_id()), path)
