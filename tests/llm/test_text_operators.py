@@ -139,6 +139,20 @@ def test_edited_notice_is_found_where_it_stands(spark):
     assert (span.first_word, span.last_word) == (7, 7 + len(edited) - 1)
 
 
+def test_one_word_decides_between_similar_notices(spark):
+    notice = "Words before. This work is licensed under a Creative Commons {} International License. Words after."
+    names = {
+        "Attribution 4.0": "cc-by", "Attribution-NonCommercial 4.0": "cc-by-nc", "Attribution-Non-Commercial 4.0": "cc-by-nc",
+        "Attribution-ShareAlike 4.0": "cc-by-sa", "Attribution-NoDerivatives 4.0": "cc-by-nd", "Attribution-NonCommercial 3.0": "cc-by-nc",
+        "Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+    }
+    texts = {notice.format(n): label for n, label in names.items()}
+    texts[" ".join(list(texts)[:2])] = "cc-by,cc-by-nc"
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_shards_are_level_and_places_gapless(spark, documents):
     placed = virtual_slots.shard_documents(documents.where("length(text) < 10000 or text is null"), run_dir(spark, "test"), 5).toPandas()
     for _, rows in placed.groupby("shard"):

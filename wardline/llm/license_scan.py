@@ -4,11 +4,14 @@ All runs of ``GRAM`` words of the documents are joined to the positions of the
 same runs in license templates.  A copied notice gives many matches whose document
 and template positions differ by the same amount: a diagonal.  Neighbouring
 diagonals, as small edits make them, are merged, and a span counts when it covers
-enough of its template.
+enough of its template.  Notices of different licenses may differ in one word: where
+their spans overlap, the template whose words fit best gives the label.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +30,22 @@ BROADCAST_POSITIONS = 1 << 20
 #: Phrases that always give their label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Restrictions of Creative Commons licenses, as they are spelled in notices.
+RESTRICTIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "sa": ("ShareAlike", "Share-Alike"),
+    "nd": ("NoDerivatives", "No-Derivatives", "NoDerivs"),
+}
+
+
+def _restricted(*terms: str) -> list[tuple[str, str]]:
+    """Short and long notices of the attribution license with these restrictions."""
+    code = "-".join(["by", *terms])
+    long = ["-".join(["Attribution", *names]) for names in product(*[RESTRICTIONS[t] for t in terms])]
+    return [(f"cc-{code}", f"Licensed under CC {code.upper()} 4.0."),
+            *[(f"cc-{code}", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for name in long]]
+
+
 #: Notices by label.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
@@ -44,10 +63,7 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    *_restricted(), *_restricted("sa"), *_restricted("nc"), *_restricted("nd"), *_restricted("nc", "sa"), *_restricted("nc", "nd"),
 ]
 
 
@@ -79,6 +95,22 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def _best_fitting(spans: DataFrame) -> DataFrame:
+    """``spans`` less those that overlap a better fitting one of another label."""
+    line = Window.partitionBy("key").orderBy("first_word", "last_word")
+    reach = F.max("last_word").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.coalesce((F.col("first_word") > reach).cast("int"), F.lit(1))
+    span = F.struct("fit", "covered", "label", "first_word", "last_word", "coverage")
+    places = spans.withColumn("fresh", fresh).withColumn("place", F.sum("fresh").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    places = places.groupBy("key", "place").agg(F.sort_array(F.collect_list(span), asc=False).alias("spans"))
+
+    def add(kept: Column, new: Column) -> Column:
+        beaten = F.exists(kept, lambda k: (k["label"] != new["label"]) & (k["first_word"] <= new["last_word"]) & (new["first_word"] <= k["last_word"]))
+        return F.when(beaten, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return places.select("key", F.inline(F.aggregate("spans", F.slice("spans", 1, 0), add)))
+
+
 def license_spans(documents: DataFrame, key: Column, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``(key, label, first_word, last_word, coverage)`` of every notice in the documents."""
     places = template_positions(documents.sparkSession, templates)
@@ -96,8 +128,10 @@ def license_spans(documents: DataFrame, key: Column, text: str = "text", templat
         .agg(F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"),
              F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"))
     )
-    coverage = F.col("covered") / F.col("length")
-    return merged.where(coverage >= COVERAGE).select("key", "label", "first_word", "last_word", coverage.alias("coverage"))
+    runs = F.col("last_word") - F.col("first_word") + 2 - GRAM
+    spans = merged.withColumn("coverage", F.col("covered") / F.col("length")).where(F.col("coverage") >= COVERAGE)
+    spans = spans.withColumn("fit", F.col("covered") / (F.col("length") + runs - F.col("covered")))
+    return _best_fitting(spans).select("key", "label", "first_word", "last_word", "coverage")
 
 
 def _phrase_places(text: str, phrases: dict[str, str]) -> Column:
