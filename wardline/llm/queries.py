@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import (
-    ball_tree, curriculum, decontamination, labels, license_scan, quality, set_join, toxicity, url_filter, virtual_slots,
+    ball_tree, curriculum, decontamination, labels, license_scan, quality, set_join, toxicity, url_filter,
+    virtual_slots, whitening,
 )
 from wardline.workspace import run_dir
 
@@ -27,13 +28,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 highest inner products of every twentieth vector with all others, in steps of 1/64."""
-    vectors = _table(spark, data_dir, "embeddings")
+def _in_steps(vectors: DataFrame, steps: int) -> DataFrame:
+    """``(vec_id, vector)``: finite vectors in whole steps of 1 / ``steps``."""
     x = F.col("embedding")
     whole = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    steps = vectors.where(whole).select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 64).cast("long")).alias("vector"))
-    return ball_tree.top_k(steps, F.col("vec_id") % 20 == 0, 20)
+    return vectors.where(whole).select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * steps).cast("long")).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in steps of 1/64."""
+    return ball_tree.top_k(_in_steps(_table(spark, data_dir, "embeddings"), 64), F.col("vec_id") % 20 == 0, 20)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors, in steps of 1/256, along the four directions in which they vary most, at unit variance."""
+    return whitening.whiten(_in_steps(_table(spark, data_dir, "embeddings"), 256), 4)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
