@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import (
-    ball_tree, curriculum, decontamination, labels, license_scan, quality, set_join, toxicity, url_filter,
+    ball_tree, collocations, curriculum, decontamination, labels, license_scan, quality, set_join, toxicity, url_filter,
     virtual_slots, whitening,
 )
 from wardline.workspace import run_dir
@@ -75,6 +75,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
 
 
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language, of those that occur a hundred times."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     found = set_join.near_duplicates(_table(spark, data_dir, "documents"), rule=set_join.Rule(words=4, percent=85))

@@ -56,7 +56,7 @@ class Alphabet:
     folded: np.ndarray
 
 
-def _alphabet(separators: bytes, symbols: bytes = b"") -> Alphabet:
+def alphabet(separators: bytes, symbols: bytes = b"") -> Alphabet:
     classes = np.ones(256, np.uint8)
     classes[list(separators)] = 0
     classes[list(symbols)] = 2
@@ -70,11 +70,11 @@ _ALNUM = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVW
 _SYMBOLS = bytes(b for b in range(128) if b not in _ALNUM and b not in _SPACES)
 
 #: Runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased.
-WORDS = _alphabet(_SPACES + _SYMBOLS)
+WORDS = alphabet(_SPACES + _SYMBOLS)
 #: Runs of anything but white space, A-Z lower-cased.
-FIELDS = _alphabet(_SPACES)
+FIELDS = alphabet(_SPACES)
 #: Words and, as tokens of their own, runs of other visible characters.
-WORDS_AND_SYMBOLS = _alphabet(_SPACES, _SYMBOLS)
+WORDS_AND_SYMBOLS = alphabet(_SPACES, _SYMBOLS)
 
 
 @dataclass(frozen=True)
