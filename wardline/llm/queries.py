@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import (
-    ball_tree, collocations, curriculum, decontamination, labels, license_scan, quality, set_join, toxicity, url_filter,
-    virtual_slots, whitening,
+    ball_tree, collocations, curriculum, decontamination, labels, license_scan, quality, set_join, suffix_tree, toxicity,
+    url_filter, virtual_slots, whitening,
 )
 from wardline.workspace import run_dir
 
@@ -107,3 +107,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (labels.fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of each document, learnt without fold 2 of 7."""
+    held_out = labels.fold("doc_id", 7) == 2
+    scored = suffix_tree.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
