@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,5 +47,27 @@ def save(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame
 
 
 def with_row_id(df: DataFrame, path: str, name: str = "__row") -> DataFrame:
-    """``df`` written to ``path`` and read back, with a number of its own for each row, equal rows included."""
-    return save(df.withColumn(name, F.monotonically_increasing_id()), path)
+    """``df`` with an id of its own for each row, equal rows included.
+
+    A row that comes straight from a file is known by the file and its place there, so
+    nothing is written.  Other rows are numbered, written to ``path`` and read back.
+    """
+    try:
+        return df.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        return save(df.withColumn(name, F.monotonically_increasing_id()), path)
+
+
+def with_stored_place(df: DataFrame, name: str) -> DataFrame:
+    """``df``, which comes straight from files, with each row's place from 0 as it was written.
+
+    Spark writes sorted rows to files in the order of their names, but reads them back
+    in another order.  One row per file is broadcast.
+    """
+    file = F.col("_metadata.file_name")
+    sizes = df.groupBy(file.alias("__file")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    begins = sizes.select("__file", F.coalesce(before, F.lit(0)).alias("__begin"))
+    placed = df.withColumns({"__name": file, "__index": F.col("_metadata.row_index")})
+    return placed.join(F.broadcast(begins), F.col("__name") == F.col("__file")).withColumn(
+        name, F.col("__begin") + F.col("__index")).drop("__name", "__index", "__file", "__begin")
