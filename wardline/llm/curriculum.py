@@ -21,6 +21,9 @@ WEIGHTS = (5, 2, 1)
 KNOTS = (0.0, 0.5, 1.0)
 SCHEDULES = ((1.3, 1.0, 0.7), (1.0, 1.0, 1.0), (0.4, 1.0, 1.6))
 
+#: Plans of up to so many rows go to the documents by a broadcast; larger ones meet them in a shuffle.
+BROADCAST_ROWS = 1 << 20
+
 #: Words by white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -107,11 +110,11 @@ def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "sour
     All columns are kept, and texts are whole.  Each row has its own plan, also where
     keys are null or repeated.
     """
-    numbered = with_row_id(documents, f"{run_dir(documents.sparkSession, 'curriculum')}/rows")
-    plan = plan_mix(numbered, key, source, text, **targets, kept=("__row",)).where("taken > 0").select("__row", "places")
-    rows = (
-        numbered.join(plan.withColumnRenamed("places", "__places"), "__row")
-        .withColumn("__place", F.explode("__places"))
-        .orderBy("__place.position", F.xxhash64(key))
-    )
+    folder = run_dir(documents.sparkSession, "curriculum")
+    numbered = with_row_id(documents, f"{folder}/rows")
+    plan = plan_mix(numbered, key, source, text, **targets, kept=("__row",)).where("taken > 0")
+    plan = save(plan.select("__row", F.col("places").alias("__places")), f"{folder}/plan")
+    if plan.count() <= BROADCAST_ROWS:
+        plan = F.broadcast(plan)
+    rows = numbered.join(plan, "__row").withColumn("__place", F.explode("__places")).orderBy("__place.position", F.xxhash64(key))
     return rows.select(*documents.columns)
