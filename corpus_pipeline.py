@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before has kept, and the folder of the
 other tables.  ``run`` writes every stage's result and reads it back, so a lost
 executor costs at most one stage.
+
+Every row is judged by itself, also where ids are null or repeated.  Null and empty texts
+are documents like others until the mix, which has no words to take from them.  An empty
+table gives an empty corpus.  Further columns are kept, but for ``shard`` and ``position``,
+which the last stage sets.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import curriculum, decontamination, labels, quality, set_join, virtual_slots
-from wardline.workspace import run_dir, save
+from wardline.workspace import run_dir, save, with_stored_place
 
 SHARDS = 24
 #: Documents that score less are rejected.
@@ -44,8 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard."""
-    return virtual_slots.assign_shards(docs, run_dir(spark, "shards"), SHARDS)
+    """Add each document's shard and its place in the whole training order, and store every shard in that order.
+
+    ``docs`` is read from files, whose order is the training order.
+    """
+    placed = virtual_slots.assign_shards(with_stored_place(docs, "position"), run_dir(spark, "shards"), SHARDS)
+    order = ["shard", "position"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [
