@@ -76,19 +76,21 @@ def _centred_blocks(vectors: DataFrame, vector: str, mean: np.ndarray) -> DataFr
 
 
 def _summed(blocks: DataFrame, width: int, count: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum of ``part`` over all blocks: ``count`` numbers, added up in Spark."""
+    """Sum of ``part`` over all blocks: ``count`` numbers a task, added up in one more task."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(count)
         for batch in batches:
             for block in batch["block"]:
                 total += part(np.frombuffer(block.as_buffer(), np.float64).reshape(-1, width))
-        yield pa.RecordBatch.from_pydict({"i": np.arange(count), "v": total})
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.frombuffer(r.as_buffer(), np.float64) for batch in batches for r in batch["sums"]]
+        yield pa.RecordBatch.from_pydict({"sums": [sum(rows, np.zeros(count)).tobytes()]})
 
-    rows = blocks.mapInArrow(add, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-    out = np.zeros(count)
-    out[rows["i"].to_numpy(np.int64)] = rows["v"].to_numpy()
-    return out
+    row = blocks.mapInArrow(multiply, "sums binary").repartition(1).mapInArrow(add, "sums binary").first()
+    return np.frombuffer(bytes(row[0]), np.float64)
 
 
 def _apart(x: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
