@@ -26,7 +26,7 @@ def test_write_predictions_round_trip(spark):
                                    "patient_id long, probability double, prediction int")
     files.write_predictions(scored, f"{folder}/soft")
     back = spark.read.option("header", True).csv(f"{folder}/soft").collect()
-    assert [(int(r.patient_id), float(r.probability)) for r in back] == [(1, 0.9), (2, 0.5), (3, 0.2)]
+    assert [(int(r.patient_id), float(r.label)) for r in back] == [(1, 0.9), (2, 0.5), (3, 0.2)]
 
 
 def test_model_store_round_trip(spark):

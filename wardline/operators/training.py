@@ -10,6 +10,7 @@ split that yields its loss and accuracy.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from typing import Callable
 
@@ -25,6 +26,7 @@ from wardline.operators import networks as nn
 class Task:
     """How to run one network over a pandas batch of rows."""
     loss_grad: Callable      # (params, pdf) -> (loss sum, grads dict, predictions)
+    forward: Callable        # (params, pdf) -> (loss sum, predictions)
     correct: Callable        # (predictions, pdf) -> number right
     columns: list
 
@@ -41,9 +43,11 @@ def _partition_sums(data: DataFrame, task: Task, shapes: dict, params: dict, wit
         for pdf in batches:
             if pdf.empty:
                 continue
-            loss, grads, pred = task.loss_grad(p, pdf)
             if with_grad:
+                loss, grads, pred = task.loss_grad(p, pdf)
                 total[:size] += nn.flatten(grads)
+            else:
+                loss, pred = task.forward(p, pdf)
             total[size:] += (loss, len(pdf), task.correct(pred, pdf))
         yield pd.DataFrame({"pos": np.arange(size + 3, dtype=np.int32), "g": total})
 
@@ -74,7 +78,7 @@ def evaluate_splits(data: DataFrame, task: Task, params: dict, split_col: str =
         totals: dict = {}
         for pdf in batches:
             for split, part in pdf.groupby(split_col):
-                loss, _, pred = task.loss_grad(p, part)
+                loss, pred = task.forward(p, part)
                 t = totals.setdefault(split, np.zeros(3))
                 t += (loss, len(part), task.correct(pred, part))
         rows = [(sp, i, float(v)) for sp, t in totals.items() for i, v in enumerate(t)]
@@ -136,29 +140,47 @@ def best_epoch(curve: list, split: str = "valid") -> int:
 
 # -- the two trainable networks as tasks ----------------------------------------------
 
-def signal_task(mean: np.ndarray, scale: np.ndarray) -> Task:
-    """Perceptron over standardised signal samples (``signal`` array, integer ``label``)."""
+def signal_task(mean: np.ndarray, scale: np.ndarray, noise: float = 0.0) -> Task:
+    """Perceptron over standardised signal samples (``signal`` array, integer ``label``).
+
+    Training adds normal ``noise`` to the samples, drawn anew but reproducibly at every
+    step, so that the network doesn't learn single segments by heart.
+    """
 
     def features(pdf):
         return (np.stack(pdf["signal"].to_numpy()).astype(float) - mean) / scale
 
     def loss_grad(p, pdf):
-        return nn.mlp_loss_grad(p, features(pdf), pdf["label"].to_numpy().astype(int))
+        x = features(pdf)
+        if noise:
+            seed = zlib.crc32(x[:1].tobytes(), zlib.crc32(p["b2"].tobytes()))
+            x = x + noise * np.random.default_rng(seed).standard_normal(x.shape)
+        return nn.mlp_loss_grad(p, x, pdf["label"].to_numpy().astype(int))
+
+    def forward(p, pdf):
+        prob, y = nn.mlp_forward(p, features(pdf)), pdf["label"].to_numpy().astype(int)
+        return float(-np.log(np.clip(prob[np.arange(len(y)), y], 1e-300, None)).sum()), prob
 
     def correct(prob, pdf):
         return float((prob.argmax(1) == pdf["label"].to_numpy()).sum())
 
-    return Task(loss_grad, correct, ["signal", "label"])
+    return Task(loss_grad, forward, correct, ["signal", "label"])
 
 
 def visit_task() -> Task:
     """Recurrent network over ``visits`` (array of code-id arrays), binary ``label``."""
 
+    def visits(pdf):
+        return [[list(v) for v in seq] for seq in pdf["visits"]]
+
     def loss_grad(p, pdf):
-        visits = [[list(v) for v in seq] for seq in pdf["visits"]]
-        return nn.visit_rnn_loss_grad(p, visits, pdf["label"].to_numpy().astype(float))
+        return nn.visit_rnn_loss_grad(p, visits(pdf), pdf["label"].to_numpy().astype(float))
+
+    def forward(p, pdf):
+        prob, y = nn.visit_rnn_forward(p, visits(pdf)), pdf["label"].to_numpy().astype(float)
+        return float(-np.log(np.where(y == 1, prob, 1 - prob) + 1e-12).sum()), prob
 
     def correct(prob, pdf):
         return float(((prob > 0.5).astype(int) == pdf["label"].to_numpy()).sum())
 
-    return Task(loss_grad, correct, ["visits", "label"])
+    return Task(loss_grad, forward, correct, ["visits", "label"])

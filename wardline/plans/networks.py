@@ -52,11 +52,11 @@ def _sample_moments(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_signal_network(spark: SparkSession, data: DataFrame, hidden: int = 16, epochs: int = 20,
-                       steps_per_epoch: int = 8, lr: float = 0.02):
+                       steps_per_epoch: int = 8, lr: float = 0.02, noise: float = 0.0):
     """(params, mean, scale, curve, best epoch) of the perceptron on the 'train' rows."""
     train_rows = data.where(F.col("split") == "train")
     mean, scale = _sample_moments(train_rows)
-    task = tr.signal_task(mean, scale)
+    task = tr.signal_task(mean, scale, noise)
     init = nn.mlp_init(len(mean), hidden, CLASSES, SEED)
     slices = f"{run_dir(spark, 'signal_training')}/slices"
     curve, history = tr.train(train_rows, data, task, init, slices, epochs, steps_per_epoch, lr, key="segment")

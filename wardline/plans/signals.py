@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators import metrics as me
 from wardline.operators import signals as sg
 from wardline.sources import readers as rd
-from wardline.sources.tables import load
 
 
 def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.read_signals(load(spark, data_dir, "seizure_signals"))
+    """Segments as vectors, as wide as the file has sample columns."""
+    return rd.read_signals(spark.read.parquet(f"{data_dir.rstrip('/')}/seizure_signals.parquet"))
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,13 @@ SEIZURE_SIGNALS = T.StructType(
     + [T.StructField("y", T.IntegerType())]
 )
 
+SIGNAL_SEGMENTS = T.StructType([
+    T.StructField("segment_id", T.LongType()),
+    T.StructField("split", T.StringType()),
+    T.StructField("signal", T.ArrayType(T.FloatType())),
+    T.StructField("y", T.IntegerType()),
+])
+
 CODE_ALLOWLIST = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -97,6 +104,7 @@ SCHEMAS = {
     "admissions": ADMISSIONS,
     "diagnoses_icd": DIAGNOSES_ICD,
     "seizure_signals": SEIZURE_SIGNALS,
+    "signal_segments": SIGNAL_SEGMENTS,
     "code_allowlist": CODE_ALLOWLIST,
 }
 
