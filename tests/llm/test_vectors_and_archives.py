@@ -47,4 +47,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r.outcome, r.body) for k, r in got.items()} == {
         "early": ("missing", None), "first": ("resolved", "one"), "second": ("resolved", "two"), "changed": ("changed", None),
         "other": ("missing", None), "none": ("missing", None)}
+    unnamed = [(None, "revisit", "http://a.com/", 21, 304, [], None)] * 3 + [(None, "revisit", "http://a.com/", 1, 304, [], None)]
+    more = revisits.resolve_revisits(spark.createDataFrame([*rows, *unnamed], table.schema), ["body"]).where("record_id is null").collect()
+    assert sorted((r.date, r.outcome, r.body) for r in more) == [(1, "missing", None)] + [(21, "resolved", "two")] * 3
     assert {(h["name"], h["value"]) for h in got["first"].headers} == {("Content-Type", "text/html"), ("etag", 'W/"1"'), ("Expires", "later")}

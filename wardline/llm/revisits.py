@@ -15,6 +15,9 @@ from wardline.workspace import cut
 #: Headers that a "not modified" answer updates; all others describe the stored body.
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "vary")
 
+#: Starts the stand-in for a missing record id; no id holds this character.
+_UNNAMED = "\x00"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -88,10 +91,16 @@ def resolve_revisits(records: DataFrame, body: list[str]) -> DataFrame:
     ``headers`` (an array of name and value) and the ``body`` columns.  The outcome is
     ``resolved``, ``changed`` (validators differ) or ``missing`` (no earlier response);
     only resolved records get a body.  Revisits without URL or date are ``missing``.
-    Records that share an id count as one.
+    Records that share an id count as one; revisits without an id are all kept.
     """
-    revisits = records.where((F.col("record_type") == "revisit") & (F.col("status") == 304)).select(
-        "record_id", F.col("target_uri"), F.col("date"), F.col("headers").alias("update")).dropDuplicates(["record_id"])
+    is_revisit = (F.col("record_type") == "revisit") & (F.col("status") == 304)
+    # Revisits without an id go by what decides their answer: equal ones are answered alike.
+    content = F.concat(F.lit(_UNNAMED), F.xxhash64("target_uri", "date", "headers").cast("string"))
+    records = records.withColumn("record_id", F.when(is_revisit & F.col("record_id").isNull(), content).otherwise(F.col("record_id")))
+    unnamed = F.col("record_id").startswith(_UNNAMED)
+    revisits = records.where(is_revisit).select(
+        "record_id", F.col("target_uri"), F.col("date"), F.col("headers").alias("update"),
+        F.when(unnamed, F.monotonically_increasing_id()).alias("own")).dropDuplicates(["record_id", "own"])
     matched = latest_responses(records).groupBy("record_id").agg(
         F.min(F.struct("response", "matches")).alias("found"))
     stored = (
@@ -102,5 +111,5 @@ def resolve_revisits(records: DataFrame, body: list[str]) -> DataFrame:
     rows = revisits.join(matched, "record_id", "left").withColumn("outcome", outcome)
     rows = rows.withColumn("response", F.when(F.col("outcome") == "resolved", F.col("found.response")))
     return rows.join(stored, "response", "left").select(
-        "record_id", "target_uri", "date", "outcome", F.col("found.response").alias("response"),
+        F.when(~unnamed, F.col("record_id")).alias("record_id"), "target_uri", "date", "outcome", F.col("found.response").alias("response"),
         F.when(F.col("outcome") == "resolved", merged_headers(F.col("stored"), F.col("update"))).alias("headers"), *body)
