@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from wardline.operators import model_store as ms
 from wardline.operators import phenotype as ph
-from wardline.sources import files
+from wardline.sources import files, readers
 
 
 def test_register_csv_drops_malformed_rows(spark):
@@ -57,3 +58,15 @@ def test_csv_rows_do_not_depend_on_the_columns_read(spark):
     table = files.register_csv(spark, path, schema="id long, note string, n int")
     assert [tuple(r) for r in table.orderBy("id").collect()] == [(1, ' a "b",\r\nc\\', 2), (4, None, None)]
     assert table.count() == len(table.select("note").collect()) == len(table.select("id").collect()) == 2
+
+
+def test_event_log_is_counted_while_bad_rows_are_set_aside(spark):
+    day = dt.date(2120, 1, 2)
+    rows = [(1, "DIAG1", "x", day, 1.0), (1, "DIAG1", "x", day, 1.0), (2, "LAB2", None, day, float("nan")),
+            (None, "DRUG3", "x", day, 1.0), (3, "lab4", "x", day, 1.0), (3, "LAB5", "x", None, 1.0)]
+    events = spark.createDataFrame(rows, "patient_id long, event_id string, event_description string, timestamp date, value double")
+    folder = tempfile.mkdtemp(prefix="wardline-log-")
+    valid, bad = readers.split_event_log(events, folder)
+    assert sorted((r.patient_id, r.kind, r.value) for r in valid.where("value is not null").collect()) == [(1, "DIAG", 1.0)] * 2
+    assert {r.reason for r in bad.collect()} == {"missing patient_id", "unknown event kind", "missing timestamp"}
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/counts").collect()] == [(6, 3, 3)] and valid.count() == 3

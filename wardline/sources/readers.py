@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import icd9_category, parse_instant, parse_number
 from wardline.sources.tables import SIGNAL_WIDTH
+from wardline.workspace import save
 
 
 def validate_event_log(events: DataFrame) -> DataFrame:
@@ -38,20 +39,18 @@ def validate_event_log(events: DataFrame) -> DataFrame:
 
 
 def split_event_log(events: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid and quarantined rows in one pass; return both tables.
+    """Valid rows, and the quarantined ones, which are written below ``path`` with their counts.
 
-    The scan runs once: rows are written partitioned by status and the two
-    partitions are read back separately (partition pruning).
+    The log is counted on the way to the quarantine, in the same pass, and its valid rows
+    are read from where they lie instead of being written again.
     """
-    checked = validate_event_log(events).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    )
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    spark = events.sparkSession
-    stored = spark.read.parquet(path)
-    valid = stored.where(F.col("status") == "valid").drop("status", "reason")
-    quarantine = stored.where(F.col("status") == "quarantine").drop("status")
-    return valid, quarantine
+    checked, seen = validate_event_log(events), Observation()
+    counted = checked.observe(seen, F.count(F.lit(1)).alias("rows"), F.count("reason").alias("quarantined"))
+    quarantine = save(counted.where(F.col("reason").isNotNull()), f"{path}/quarantine")
+    counts = seen.get
+    rows = [(counts["rows"], counts["rows"] - counts["quarantined"], counts["quarantined"])]
+    save(events.sparkSession.createDataFrame(rows, "rows long, valid long, quarantined long"), f"{path}/counts")
+    return checked.where(F.col("reason").isNull()).drop("reason"), quarantine
 
 
 def read_code_list(allowlist: DataFrame) -> DataFrame:
