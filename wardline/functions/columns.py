@@ -28,6 +28,11 @@ def parse_instant(text: Column) -> Column:
     return F.try_to_timestamp(F.trim(text))
 
 
+def utc_day(instant: Column) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
 def sigmoid(z: Column) -> Column:
     """Logistic function without overflow for large |z|."""
     return F.when(z >= 0, 1.0 / (1.0 + F.exp(-z))).otherwise(F.exp(z) / (1.0 + F.exp(z)))

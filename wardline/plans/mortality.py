@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from wardline.operators import cohorts as co
 from wardline.operators import features as fe
+from wardline.operators import population as po
 from wardline.operators import sampling as sa
+from wardline.sources import files
 from wardline.sources import readers as rd
 from wardline.sources import svmlight as sv
 from wardline.sources.tables import load
@@ -78,6 +80,26 @@ def align_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.align_events(events, co.index_dates(events, deaths))
 
 
+def export_aligned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its outcome label as comma-separated text, ordered by patient and code, read back with line numbers."""
+    path = f"{run_dir(spark, 'aligned_events')}/events.csv"
+    aligned = align_events(spark, data_dir)
+    files.write_table(aligned, path, header=False, order_by=["patient_id", "event_id", "time_difference", "value"])
+    return files.read_table(spark, path, aligned.schema, header=False)
+
+
+def code_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often patients with a code died than patients without it, as known on their prediction dates.
+
+    Writes which patient had which code.
+    """
+    events, deaths = _inputs(spark, data_dir)
+    had = _windowed(events, deaths).select("patient_id", "label", "event_id").distinct()
+    had = save(had, f"{run_dir(spark, 'code_risk')}/patient_codes")
+    return po.code_risk(had).join(po.usual_descriptions(events), "event_id", "left").select(
+        "event_id", "description", "n_patients", "n_deceased", "risk_ratio", "chi_square")
+
+
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
     events, deaths = _inputs(spark, data_dir)
     return co.observation_window(events, co.index_dates(events, deaths)).select(
