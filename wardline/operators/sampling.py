@@ -39,3 +39,12 @@ def kfold_folds(patients: DataFrame, k: int = 5, key: str = "patient_id") -> Dat
     r = F.col("r")
     fold = F.when(r < big, F.floor(r / (q + 1))).otherwise(F.lit(rem) + F.floor((r - big) / max(q, 1)))
     return ranked.select(key, fold.cast("int").alias("fold"))
+
+
+def stratified_folds(samples: DataFrame, k: int = 10, seed: int = 6505) -> DataFrame:
+    """``samples`` with a ``fold`` from 0 to k - 1; the numbers of either label per fold differ by at most one.
+
+    Patients of a label are put in a random order that depends on their ids alone, and dealt in turn.
+    """
+    order = ["label", keyed_uniform(seed, F.col("patient_id")), "patient_id"]
+    return with_row_number(samples, order, "fold").withColumn("fold", (F.col("fold") % k).cast("int"))

@@ -13,8 +13,10 @@ from wardline.operators import classifiers as cl
 from wardline.operators import cohorts as co
 from wardline.operators import features as fe
 from wardline.operators import metrics as me
+from wardline.operators import model_store as ms
 from wardline.operators import sampling as sa
 from wardline.operators import signals as sg
+from wardline.operators import tuning as tu
 from wardline.plans import mortality as mo
 from wardline.sources import readers as rd
 from wardline.sources.tables import load
@@ -116,6 +118,21 @@ def forest_test_predictions(spark: SparkSession, data_dir: str, trees: int = 500
     return scored
 
 
+def forest_tuning(spark: SparkSession, data_dir: str, tree_counts=(300, 400), depths=(10, 30), folds: int = 10) -> DataFrame:
+    """Cross-validated ROC AUC of the mortality forest per number of trees and depth, with the best setting marked.
+
+    Writes the out-of-fold probabilities and a forest refitted on all patients with the best setting.
+    """
+    out = run_dir(spark, "forest_tuning")
+    width = fe.vocabulary_width(load(spark, data_dir, "event_feature_map"))
+    samples = save(sa.stratified_folds(cl.to_ml_vectors(mo._scaled(spark, data_dir), width), folds), f"{out}/samples")
+    report = tu.tune_forest(samples, tree_counts, depths, f"{out}/predictions")
+    best = report.where("is_best").first()
+    if not samples.isEmpty():
+        ms.save_ml(cl.fit_forest(tu.two_classes(samples), best.n_trees, best.max_depth), f"{out}/forest")
+    return report
+
+
 # -- signals ---------------------------------------------------------------------
 
 def _signal_split(spark: SparkSession, data_dir: str, seed: int = 6505, fraction: float = 0.2):
