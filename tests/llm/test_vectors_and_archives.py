@@ -30,6 +30,26 @@ def test_large_integers_are_multiplied_exactly():
     assert [x.tolist() for x in got] == [[0, 0], [3, 2], [2**60 + 3, 2**60 + 2]]
 
 
+def test_search_skips_branches_and_misses_nothing(monkeypatch):
+    monkeypatch.setattr(ball_tree, "LEAF", 8)
+    rng = np.random.default_rng(4)
+    centres = rng.integers(-900, 900, (16, 3))
+    points = np.concatenate([c + rng.integers(-5, 6, (64, 3)) for c in centres])
+    ids, queries = np.arange(len(points)), points[::64]
+
+    def size(ball):
+        return 1 + sum(map(size, ball.parts))
+
+    seen, bounds = [], ball_tree.Ball.bounds
+    monkeypatch.setattr(ball_tree.Ball, "bounds", lambda ball, q, lengths: seen.append((ball, len(q))) or bounds(ball, q, lengths))
+    number, found, score = ball_tree.search(queries, ids[::64], np.full(16, ball_tree._LOWEST), points, ids, 5)
+    for i, q in enumerate(queries):
+        best = sorted((-int(q @ p), j) for j, p in enumerate(points) if j != 64 * i)[:5]
+        assert list(zip((-score[number == i]).tolist(), found[number == i].tolist())) == best
+    nodes = size(ball_tree.ball_tree(points.astype(float)))
+    assert len(seen) < nodes and sum(n for _, n in seen) < nodes * len(queries) / 3
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     header = lambda **h: [(k.replace("_", "-"), v) for k, v in h.items()]
     rows = [

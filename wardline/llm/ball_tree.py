@@ -1,15 +1,17 @@
 """Exact top-k search by inner product with ball trees.
 
 Vectors are dealt to shards of bounded size and queries to blocks.  A task builds
-a ball tree over its shard and walks a block of queries through it: nodes come in
-order of their upper bound, and a query skips every node whose bound is below its
-current k-th score.  Each query first searches one shard; the k-th score found
+a ball tree over its shard and walks a block of queries down from its root: nodes come
+in order of their upper bound, and a query skips the whole branch below a node whose
+bound is under its current k-th score.  Each query first searches one shard; the k-th score found
 there is shared with the searches of all other shards.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +27,29 @@ _LOWEST = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
-class Leaf:
-    """Rows of a shard inside a ball."""
+class Ball:
+    """Rows of a shard inside a ball, and the two balls that they are split into unless it is a leaf."""
 
     rows: np.ndarray
     centre: np.ndarray
     radius: float
+    parts: tuple[Ball, ...] = ()
 
+    def bounds(self, queries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The highest inner product that a point in the ball can have with each query, rounded up."""
+        highest = queries @ self.centre + lengths * self.radius
+        return highest + 1e-9 * np.abs(highest) + 1e-6
 
-def ball_leaves(points: np.ndarray) -> list[Leaf]:
-    """Split at the median of the widest axis until a ball holds at most ``LEAF`` points."""
-    out, stack = [], [np.arange(len(points))]
-    while stack:
-        rows = stack.pop()
-        own = points[rows]
-        if len(rows) > LEAF and (spread := np.ptp(own, axis=0)).max(initial=0) > 0:
-            order = np.argsort(own[:, int(np.argmax(spread))], kind="stable")
-            stack += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2:]]]
-        elif len(rows):
-            centre = own.mean(axis=0)
-            out.append(Leaf(rows, centre, float(np.sqrt(((own - centre) ** 2).sum(axis=1).max()))))
-    return out
+
+def ball_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Ball:
+    """Split at the median of the widest axis until a ball holds at most ``LEAF`` points or only copies of one."""
+    rows = np.arange(len(points)) if rows is None else rows
+    own = points[rows]
+    centre, parts = own.mean(axis=0), ()
+    if len(rows) > LEAF and (spread := np.ptp(own, axis=0)).max(initial=0) > 0:
+        order = rows[np.argsort(own[:, int(np.argmax(spread))], kind="stable")]
+        parts = tuple(ball_tree(points, half) for half in np.array_split(order, 2))
+    return Ball(rows, centre, float(np.sqrt(((own - centre) ** 2).sum(axis=1).max())), parts)
 
 
 def search(
@@ -58,17 +62,27 @@ def search(
     """
     q, p = queries.astype(np.float64), points.astype(np.float64)
     exact = np.abs(q).max(initial=0) * np.abs(p).max(initial=0) * max(q.shape[1], 1) < 2**52
-    leaves = ball_leaves(p)
     lengths = np.sqrt((q**2).sum(axis=1))
-    bounds = np.stack([q @ leaf.centre + lengths * leaf.radius for leaf in leaves], axis=1)
-    bounds += 1e-9 * np.abs(bounds) + 1e-6
     kth = least.copy()
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    for i in np.argsort(-bounds.max(axis=0), kind="stable"):
-        rows = leaves[i].rows
-        open_ = np.flatnonzero(bounds[:, i] >= kth)
+    waiting: list[tuple[float, int, Ball, np.ndarray, np.ndarray]] = []
+    number_of = count()
+
+    def wait(ball: Ball, asking: np.ndarray) -> None:
+        bounds = ball.bounds(q[asking], lengths[asking])
+        heappush(waiting, (-bounds.max(), next(number_of), ball, asking, bounds))
+
+    wait(ball_tree(p), np.arange(len(q)))
+    while waiting:
+        _, _, ball, asking, bounds = heappop(waiting)
+        open_ = asking[bounds >= kth[asking]]
         if not len(open_):
+            continue  # no query can gain anything from this branch
+        if ball.parts:
+            for part in ball.parts:
+                wait(part, open_)
             continue
+        rows = ball.rows
         scores = (q[open_] @ p[rows].T).astype(np.int64) if exact else queries[open_] @ points[rows].T
         a, b = np.nonzero((scores >= kth[open_][:, None]) & (ids[rows][None, :] != query_ids[open_][:, None]))
         number = np.concatenate([best[0], open_[a]])
