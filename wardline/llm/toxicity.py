@@ -27,8 +27,8 @@ STEMS = (4, 6, 8)
 #: Standard errors by which a term's log-odds must be proven, and the least to be proven: a common word's small bias is no sign.
 SIGNIFICANT = 1.96
 LEAST_ODDS = 1.0
-#: Most terms kept, by count in toxic documents.
-MAX_TERMS = 1 << 17
+#: Hits in toxic documents that a term needs: what occurs once may be any name.
+LEAST_HITS = 2
 
 
 @dataclass(frozen=True)
@@ -198,12 +198,13 @@ def _corpus_counts(documents: DataFrame, text: str, terms: np.ndarray) -> tuple[
 def fit(documents: DataFrame, sample: DataFrame, text: str = "text") -> ToxicityModel:
     """Learn from ``(key, y, text)`` rows, with a prior from the texts of all ``documents``.
 
-    At most ``MAX_TERMS`` terms reach Spark's driver.  Without toxic rows no term is
+    All terms with ``LEAST_HITS`` hits in toxic rows reach Spark's driver; the size of
+    the sample bounds their number.  Without toxic rows no term is
     significant and every document scores the same.
     """
     counts = _class_counts(sample, text)
     shares = sample.agg(F.avg("y")).first()[0]
-    top = counts.where("toxic > 1 or term = 0").orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).toPandas()
+    top = counts.where((F.col("toxic") >= LEAST_HITS) | (F.col("term") == 0)).toPandas()
     terms = top["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     terms, toxic, other = terms[order], top["toxic"].to_numpy(float)[order], top["other"].to_numpy(float)[order]
