@@ -101,7 +101,9 @@ def test_components_of_paths_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
-def test_benchmark_spans_equal_a_word_by_word_search(spark, documents):
+@pytest.mark.parametrize("block", [1 << 20, 12])
+def test_benchmark_spans_equal_a_word_by_word_search(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", block)
     source = [r for r in documents.collect() if r.text and 100 < len(words_of(r.text)) < 200][:3]
     items = [(1, " ".join(words_of(source[0].text)[5:30])), (2, "Tiny, text!"), (3, None), (4, "..."), (5, "never seen words here")]
     items += [items[0], (None, " ".join(words_of(source[1].text)[-10:]))]

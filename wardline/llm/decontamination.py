@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.text import WORDS, Tokens, ngrams, tokenize, within_rows
+from wardline.workspace import cut
 
 WINDOW = 10
 SHINGLE = 5
@@ -179,7 +180,7 @@ def find_benchmark_passages(
 
     Every row and every word is searched; no document is shuffled.  The benchmark
     is taken in blocks of at most about ``BLOCK_WINDOWS`` windows, each of which
-    costs one pass.  Null and empty texts have no words and no hits; an item without
+    costs one pass; between passes the documents found so far are checkpointed.  Null and empty texts have no words and no hits; an item without
     an id has the empty id; repeated items count once.
     """
     windows = benchmark_windows(benchmark, item, text, window)
@@ -187,6 +188,8 @@ def find_benchmark_passages(
     found = F.lit(None).cast(f"struct<{_FOUND.replace(' ', ':', 1).replace(', spans ', ',spans:').replace(', items ', ',items:')}>")
     out = documents.withColumn(name, found)
     for block in range(blocks):
+        if block:
+            out = cut(out)  # lets go of the index before: only one is held at a time
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
         if rows:
             index = index_windows(documents, text, [r["words"] for r in rows], [r["item"] for r in rows])
