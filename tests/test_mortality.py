@@ -118,3 +118,13 @@ def test_a_patient_s_events_are_joined_in_parts(spark):
         assert counts.count() == 30 and {r.n for r in counts.collect()} == {30}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_index_rows_copied_to_all_parts_are_not_broadcast(spark, tmp_path, capsys):
+    events = spark.createDataFrame([(1, "DIAG1", "made up", dt.date(2020, 1, 1), 1.0), (2, "LAB2", "made up", dt.date(2020, 1, 2), 2.0)], EVENTS)
+    co.index_dates(events, co.read_outcomes(spark.createDataFrame([], OUTCOMES))).write.parquet(f"{tmp_path}/index")
+    joined = co.with_index(events, spark.read.parquet(f"{tmp_path}/index"))
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined.count() == 2
