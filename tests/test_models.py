@@ -103,3 +103,12 @@ def test_icd9_roll_up(spark):
     got = [r.k for r in df.select(icd9_category(F.col("c")).alias("k")).collect()]
     assert got == ["V10", "V09", "135", "189", "198", "E935", "E935"]
     assert len(set(got)) == 6
+
+
+def test_each_sgd_block_reads_its_own_rows_only(spark, capsys):
+    samples = spark.createDataFrame([(p, 0, 1, 1.0) for p in range(10)], "patient_id long, label int, idx int, value double")
+    blocked, n = li._with_blocks(samples, 4)
+    assert n == 3 and sorted(r["count"] for r in blocked.groupBy("_block").count().collect()) == [2, 4, 4]
+    blocked.where("_block = 1").explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(_block" in plan
