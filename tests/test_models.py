@@ -112,3 +112,14 @@ def test_each_sgd_block_reads_its_own_rows_only(spark, capsys):
     blocked.where("_block = 1").explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(_block" in plan
+
+
+def test_ensemble_averages_members_without_repeating_samples(spark, capsys):
+    samples = spark.createDataFrame([(1, 1, 0, 1.0), (1, 1, 5, 0.5), (2, 0, 9, 1.0)], "patient_id long, label int, idx int, value double")
+    weights = spark.createDataFrame([(1, 0, 2.0), (1, 5, -4.0), (3, 0, 1.0)], "model_id int, idx int, weight double")
+    scored = li.ensemble_score(samples, weights)
+    got = {r.patient_id: r.probability for r in scored.collect()}
+    assert abs(got[1] - (0.5 + 1 / (1 + np.exp(-1.0))) / 2) < 1e-12 and got[2] == 0.5
+    scored.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert li.ensemble_score(samples, weights.where("idx < 0")).count() == 0
