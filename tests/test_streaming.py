@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wardline.operators import clustering as cu
 from wardline.operators import linear as li
@@ -56,6 +57,18 @@ def test_streaming_kmeans_weights_and_restart(spark):
     assert assigned.count() == 40
 
 
+def test_staged_files_are_bounded_and_continue_each_other(spark):
+    folder = f"{run_dir(spark, 'test_stage')}/source"
+    rows = spark.range(300).selectExpr("id % 100 as patient_id", "id as value")
+    stage_as_files(rows, folder, "patient_id", 2, file_rows=60)
+    stage_as_files(rows.withColumn("patient_id", F.col("patient_id") + 100), folder, "patient_id", 2)
+    files = spark.read.parquet(folder).groupBy("_metadata.file_path").agg(
+        F.min("_metadata.file_modification_time").alias("at"), F.min("patient_id").alias("first"),
+        F.max("patient_id").alias("last"), F.count("value").alias("rows")).orderBy("at").collect()
+    assert [(f["first"], f["last"], f["rows"]) for f in files] == [
+        *((i, i + 19, 60) for i in range(0, 100, 20)), (100, 149, 150), (150, 199, 150)]
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     out = run_dir(spark, "test_replay")
     step = sk.kmeans_batch_step(spark, out, k=2, dim=3)

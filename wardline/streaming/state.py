@@ -9,10 +9,15 @@ the last committed model.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.ranking import dense_ids
+
 
 class CommittedState:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -35,19 +40,36 @@ class CommittedState:
         state.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
 
-def stage_as_files(rows: DataFrame, folder: str, order: str, files: int) -> None:
-    """Replay a table as a stream source: ``files`` parquet files, written one after
-    another in ascending ``order`` so a file source picks them up in that order.
-    Rows sharing an ``order`` value stay in one file."""
-    from wardline.functions.ranking import dense_ids
+#: Most rows in a staged file, which is written by one task; only rows of one ``order`` value may exceed it.
+FILE_ROWS = 8_000_000
+
 
+def stage_as_files(rows: DataFrame, folder: str, order: str, files: int, file_rows: int = FILE_ROWS) -> None:
+    """Replay a table as a stream source: at least ``files`` parquet files in ascending
+    ``order``, more if they would exceed about ``file_rows`` rows.  Rows sharing an
+    ``order`` value stay in one file.
+
+    All files are written in one pass, out of the stream's sight.  They then appear one
+    after another with ascending times, by which a file source orders them.
+    """
     keys = dense_ids(rows, order, "_rank")
     n = keys.count()
-    per_file = max(1, -(-n // max(files, 1)))
-    chunked = rows.join(keys.select(order, (F.col("_rank") / per_file).cast("int").alias("_file")), order)
-    for f in range(-(-n // per_file) if n else 0):
-        part = chunked.where(F.col("_file") == f).drop("_file")
-        part.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(folder)
+    if not n:
+        return
+    per_file = -(-n // max(files, -(-rows.count() // file_rows), 1))
+    placed = rows.join(keys.select(order, (F.col("_rank") / per_file).cast("int").alias("_file")), order)
+    staged = f"{folder}/_staged-{uuid.uuid4().hex}"
+    placed.repartitionById(-(-n // per_file), "_file").sortWithinPartitions(order).drop("_file").write.parquet(staged)
+
+    spark = rows.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(folder)
+    store = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    written = [f.getPath() for f in store.listStatus(hadoop.Path(staged)) if f.getPath().getName().startswith("part-")]
+    now = int(time.time() * 1000)
+    for place, file in enumerate(sorted(written, key=lambda f: f.getName())):
+        store.setTimes(file, now + place, -1)
+        store.rename(file, hadoop.Path(source, file.getName()))
 
 
 def run_available(source: DataFrame, step, checkpoint: str) -> None:
