@@ -74,3 +74,14 @@ def test_number_parsing(spark):
     df = spark.createDataFrame([("1,234.5",), ("110 mg/dL",), ("pending",), ("<5",), ("NaN",), ("",), (None,)], "t string")
     got = [r.v for r in df.select(parse_number(F.col("t")).alias("v")).collect()]
     assert got == [1234.5, 110.0, None, None, None, None, None]
+
+
+def test_lab_numbers_are_searched_in_few_places(spark):
+    from wardline.sources.readers import clean_lab_feed
+
+    labs = spark.range(3).selectExpr("'1' as Member_ID", "'2120-01-01T00:00:00Z' as Date_Resulted", "'HbA1c' as Result_Name",
+                                     "concat(id, ',5 %') as Numeric_Result")
+    cleaned = clean_lab_feed(labs)
+    assert sorted(r.value for r in cleaned.collect()) == [5.0, 15.0, 25.0]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("regexp_extract(") <= 4 and "regexp_replace(" not in plan
