@@ -123,3 +123,13 @@ def test_ensemble_averages_members_without_repeating_samples(spark, capsys):
     scored.explain()
     assert "Generate" not in capsys.readouterr().out
     assert li.ensemble_score(samples, weights.where("idx < 0")).count() == 0
+
+
+def test_bags_are_not_broadcast(spark, tmp_path, capsys):
+    samples = spark.createDataFrame([(1, 1, 0, 1.0), (2, 0, 1, 1.0)], "patient_id long, label int, idx int, value double")
+    spark.createDataFrame([(1, 1), (2, 1), (1, 2)], "model_id int, patient_id long").write.parquet(f"{tmp_path}/bags")
+    bagged = li.bagged_samples(samples, spark.read.parquet(f"{tmp_path}/bags"))
+    bagged.select("patient_id").distinct().explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted((r.model_id, r.patient_id) for r in bagged.collect()) == [(1, 1), (1, 2), (2, 1)]
