@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -68,3 +69,14 @@ def test_exported_events_keep_their_order(spark, small_dir):
     got = [tuple(r)[1:] for r in mortality.export_aligned_events(spark, small_dir).orderBy("line_no").collect()]
     want = mortality.align_events(spark, small_dir).orderBy("patient_id", "event_id", "time_difference", "value").collect()
     assert list(map(repr, got)) == [repr(tuple(r)) for r in want] and got
+
+
+def test_tasks_of_the_register_count_a_bounded_number_of_records(spark, monkeypatch, capsys):
+    monkeypatch.setattr(po, "TASK_RECORDS", 10)
+    records = spark.range(95).selectExpr("id % 3 as patient_id", "date_add(date'2020-01-01', cast(id as int)) as day")
+    patients = spark.createDataFrame([], "subject_id long, sex string, dob string, dod string")
+    outcomes = spark.createDataFrame([(1, dt.date(2020, 4, 1), 1)], "patient_id long, timestamp date, label int")
+    register = po.patient_registry(patients, outcomes, records)
+    register.explain()
+    assert capsys.readouterr().out.count(", 10), REPARTITION_BY_NUM") == 3
+    assert {r.patient_id: (r.n_records, r.n_after_death) for r in register.collect()} == {0: (32, 0), 1: (32, 1), 2: (31, 0)}

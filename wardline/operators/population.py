@@ -29,19 +29,27 @@ def split_feeds(feeds: dict[str, tuple[DataFrame, Column, Column]]) -> tuple[Dat
     return rows.where("patient_id is not null").select("patient_id", "day"), rows.where("patient_id is null").drop("patient_id")
 
 
+#: Records that one task of the register counts, on average.
+TASK_RECORDS = 1_000_000
+
+
 def patient_registry(patients: DataFrame, outcomes: DataFrame, records: DataFrame) -> DataFrame:
     """Each patient of any table once, with sex, birth, death and the span of their records.
 
     ``patients`` has ``subject_id, sex, dob, dod``; ``outcomes`` has ``patient_id, timestamp, label``.
     The earliest report of a death counts.  Records without a day count, but have no place in time.
+    Nearly every record has a day of its own, so a task's memory grows with the records it is
+    given; their number is bounded, however large the files are.
     """
     day = lambda c: F.to_date(F.substring(F.trim(c), 1, 10).try_cast("date"))
     born = patients.select(F.col("subject_id").alias("patient_id"), "sex", day("dob").alias("birth_day"), day("dod").alias("dod"))
     reported = outcomes.groupBy("patient_id").agg(F.min(F.when(F.col("label") == 1, F.col("timestamp"))).alias("reported"))
     life = born.join(reported, "patient_id", "full").select(
         "patient_id", "sex", "birth_day", F.least("dod", "reported").alias("death_day"))
-    days = records.groupBy("patient_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    parts = max(1, -(-records.count() // TASK_RECORDS))
+    days = records.repartition(parts, "patient_id", "day").groupBy("patient_id", "day").agg(F.count(F.lit(1)).alias("n"))
     late = F.sum(F.when(F.col("day") > F.col("death_day"), F.col("n")))
+    days, life = (frame.repartition(parts, "patient_id") for frame in (days, life))
     return days.join(life, "patient_id", "full").where("patient_id is not null").groupBy("patient_id").agg(
         F.max("sex").alias("sex"), F.max("birth_day").alias("birth_day"), F.max("death_day").alias("death_day"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
